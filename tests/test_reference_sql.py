@@ -1,0 +1,26 @@
+"""Operators against their reference SQL on the shared tables and the odd copy."""
+
+import pytest
+
+from cartwheel.operators import statistics as stats
+from cartwheel.sources.store import load_store
+from tests.conftest import data_dir
+from tests.oracle import assert_same
+
+FOLDERS = ["sf0.01", "odd"]
+
+CASES = {
+    "product_statistics": (stats.product_statistics, stats.PRODUCT_STATISTICS_SQL),
+    "product_sold": (stats.product_sold, stats.PRODUCT_SOLD_SQL),
+    "product_waiting": (stats.product_waiting, stats.PRODUCT_WAITING_SQL),
+    "category_statistics": (stats.category_statistics, stats.CATEGORY_STATISTICS_SQL),
+    "category_revenue": (stats.category_revenue, stats.CATEGORY_REVENUE_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, folder):
+    op, sql = CASES[name]
+    path = data_dir(folder) if folder != "odd" else data_dir("odd")
+    assert_same(op(load_store(spark, path)), path, sql)
