@@ -1,0 +1,193 @@
+"""Rule cases on the hand-sized shop: catalog files, order bodies, commands, signups."""
+
+import csv
+import io
+from decimal import Decimal
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from cartwheel.operators import catalog as cat
+from cartwheel.operators import intake, lifecycle, search, users
+from cartwheel.operators import orders as ords
+from cartwheel.sources.catalog_csv import split_fields, split_records
+from tests.conftest import frame, rows, ts
+
+
+def uploads(spark, *contents):
+    return frame(spark, "catalog_uploads", [(i + 1, f"f{i}.csv", ts(5), c) for i, c in enumerate(contents)])
+
+
+def first_errors(spark, shop, *contents):
+    verdicts = cat.catalog_first_error(uploads(spark, *contents), shop.products)
+    return [r["error"] for r in verdicts.orderBy("upload_id").collect()]
+
+
+def test_catalog_rules(spark, shop):
+    assert first_errors(
+        spark, shop,
+        "Food,Milk",
+        "Food,Milk,1\n\nFood,Tea,x\n",
+        "Food,Milk,",
+        "Food,Milk,-5",
+        "Food,Milk,.5",
+        "Food,Milk,12abc",
+        "Food,Apple,x",
+        "Food,Apple,1",
+        "Food,APPLE,1",
+        "Food,Milk,12.5x",
+    ) == [
+        "Incorrect number of values on line 0.",
+        "Incorrect number of values on line 1.",
+        "Incorrect price on line 0.",
+        "Incorrect price on line 0.",
+        "Incorrect price on line 0.",
+        "Incorrect price on line 0.",
+        "Incorrect price on line 0.",
+        "Product Apple already exists.",
+        "Product APPLE already exists.",
+        "Incorrect price on line 0.",
+    ]
+    assert first_errors(spark, shop, "Food,Milk,1\nFood,Milk,2\n") == ["Product Milk already exists."]
+
+
+def test_catalog_load_normalizes(spark, shop):
+    up = uploads(spark, "food|Dairy,Milk,0,extra\n", "Dairy|Dairy,Tea,1e1\n", "", "Food,Milk,3\n")
+    checked = cat.record_checks(cat.catalog_records(up), shop.products)
+    verdicts = cat.catalog_first_error(up, shop.products)
+    assert rows(verdicts, "upload_id", "accepted") == [(1, True), (2, True), (3, True), (4, False)]
+    accepted = cat.accepted_records(checked, verdicts)
+    products = cat.catalog_load_products(accepted, shop.products)
+    assert rows(products, "product_id", "name", "price") == [
+        (7, "Milk", Decimal("0.0000")), (8, "Tea", Decimal("10.0000"))]
+    categories = cat.catalog_load_categories(accepted, shop.categories)
+    assert rows(categories) == [(7, "Dairy")]
+    links = cat.catalog_load_links(accepted, products, shop.categories, categories)
+    assert rows(links) == [(7, 1), (7, 7), (8, 7), (8, 7)]
+
+
+def test_sequential_import_frees_names_of_rejected_files(spark, shop):
+    up = uploads(spark, "Food,Milk,1\nFood,Tea,x\n", "Food,Milk,2\n", "Food,Milk,3\n")
+    checked = cat.record_checks(cat.catalog_records(up), shop.products)
+    got = cat.sequential_verdicts(up, checked).orderBy("upload_id").collect()
+    assert [r["error"] for r in got] == [
+        "Incorrect price on line 1.", None, "Product Milk already exists."]
+    batch = first_errors(spark, shop, "Food,Milk,1\nFood,Tea,x\n", "Food,Milk,2\n", "Food,Milk,3\n")
+    assert batch == ["Incorrect price on line 1.", None, "Product Milk already exists."]
+
+
+alphabet = st.sampled_from(["a", "b", ",", '"', "\n", "\r\n", "|", " ", "é", "x\ty"])
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(alphabet, max_size=12).map("".join), min_size=1, max_size=20))
+def test_csv_parsing_matches_python_csv(spark, contents):
+    wanted = []
+    for c in contents:
+        try:
+            wanted.append([r for r in csv.reader(io.StringIO(c))])
+        except csv.Error:
+            wanted.append(None)
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(contents)], "i int, c string")
+    got = df.select("i", F.transform(split_records(F.col("c")), split_fields).alias("r")).collect()
+    for row in got:
+        if wanted[row["i"]] is not None:
+            assert [list(x) for x in row["r"]] == wanted[row["i"]]
+
+
+def test_order_bodies(spark, shop):
+    bodies = [
+        "{}",
+        '{"requests": []}',
+        '{"requests": [{"quantity": 1}]}',
+        '{"requests": [{"id": -1}]}',
+        '{"requests": [{"id": null, "quantity": 1}]}',
+        '{"requests": [{"id": 1, "quantity": 1}, {"id": 99, "quantity": 0}]}',
+        '{"requests": [{"id": 99, "quantity": 1}, {}]}',
+        '{"requests": [{"id": "1", "quantity": "2"}]}',
+        None,
+    ]
+    reqs = frame(spark, "order_requests", [(i, 2, "ana@example.com", ts(6), b) for i, b in enumerate(bodies)])
+    got = intake.order_validate(reqs, shop.products).orderBy("seq").collect()
+    assert [r["error"] for r in got] == [
+        "Field requests is missing.",
+        None,
+        "Product id is missing for request number 0.",
+        "Product quantity is missing for request number 0.",
+        "Invalid product id for request number 0.",
+        "Invalid product quantity for request number 1.",
+        "Invalid product for request number 0.",
+        None,
+        "Field requests is missing.",
+    ]
+    created = intake.order_create(intake.order_validate(reqs, shop.products), shop.orders)
+    assert rows(created, "seq", "order_id") == [(1, 5), (7, 6)]
+    assert rows(intake.new_order_lines(created)) == [(6, 0, 1, 2)]
+
+
+def test_status_log(spark, shop):
+    log = [(1, "deliver", '{"id": 3}'), (2, "pick_up", '{"id": 3}'), (3, "pick_up", '{"id": 3}'),
+           (4, "deliver", '{"id": 3}'), (5, "deliver", '{"id": 2}'), (6, "pick_up", '{"id": 99}'),
+           (7, "pick_up", "{}")]
+    commands = frame(spark, "status_commands", [(s, a, ts(7), b) for s, a, b in log])
+    snapshot, outcomes = lifecycle.apply_commands(shop.orders, commands)
+    assert [r["error"] for r in outcomes.orderBy("seq").collect()] == [
+        "Invalid order id.", None, "Invalid order id.", None, None, "Invalid order id.",
+        "Missing order id."]
+    assert rows(snapshot, "order_id", "status") == [
+        (1, "COMPLETE"), (2, "COMPLETE"), (3, "COMPLETE"), (4, "CREATED")]
+
+
+def test_signups_and_deletions(spark, shop):
+    signups = frame(spark, "signups", [
+        (1, "Di", "", "", "password1", 2),
+        (2, "Di", "Doe", "di@example", "passwor", 2),
+        (3, "Di", "Doe", "di@example.com", "passwor", 2),
+        (4, "Di", "Doe", "di@example.com", "password1", 2),
+        (5, "Di", "Doe", "di@example.com", "password1", 1),
+        (6, "Ana", "Doe", "ANA@example.com", "password1", 2),
+    ])
+    validated = users.user_validate(signups, shop.users)
+    assert [r["error"] for r in validated.orderBy("seq").collect()] == [
+        "Field surname is missing.", "Invalid email.", "Invalid password.", None,
+        "Email already exists.", "Email already exists."]
+    assert rows(users.user_register(validated, shop.users), "user_id", "email") == [
+        (5, "di@example.com")]
+    deletions = frame(spark, "deletions", [(1, "bo@example.com"), (2, "BO@example.com")])
+    remaining, outcomes = users.user_delete(shop.users, deletions)
+    assert rows(outcomes) == [(1, 3, None), (2, None, "Unknown user.")]
+    assert rows(remaining, "user_id") == [(1,), (2,), (4,)]
+
+
+def test_reads(spark, shop):
+    assert rows(ords.order_totals(shop)) == [
+        (1, Decimal("18.7500")), (2, Decimal("25.5000")), (3, Decimal("16.0000")), (4, Decimal("0.0000"))]
+    hist = ords.order_history(shop, 2).orderBy("order_id").collect()
+    assert [(r["order_id"], len(r["products"])) for r in hist] == [(1, 3), (2, 2), (4, 0)]
+    assert [p["name"] for p in hist[0]["products"]] == ["Apple", "Bread", "Apple"]
+    assert hist[0]["products"][0]["categories"] == ["Food", "Fruit"]
+    assert rows(ords.orders_to_deliver(shop)) == [(3, "bo@example.com"), (4, "ana@example.com")]
+
+
+def test_search(spark, shop):
+    assert rows(search.search_categories(shop, "apple", "")) == [("Food",), ("Fruit",)]
+    assert rows(search.search_products(shop, "apple", ""), "name") == [("Apple",), ("Pineapple",)]
+    fruit = search.search_products(shop, "", "fruit").collect()
+    assert sorted((r["name"], tuple(r["categories"])) for r in fruit) == [
+        ("Apple", ("Food", "Fruit")), ("Pineapple", ("Food", "Fruit"))]
+    assert rows(search.search_categories(shop, "a_e", "")) == [("Garden",), ("Tools",)]
+    assert rows(search.search_products(shop, "a_e", ""), "name") == [("Rake",)]
+    assert search.search_categories(shop, "apple", "tools").count() == 0
+
+
+def test_search_batch_equals_single_searches(spark, shop):
+    terms = [(1, "apple", None), (2, None, "fruit"), (3, "a_e", ""), (4, "apple", "tools"),
+             (5, "", ""), (6, "%", "o"), (7, "\\", None)]
+    requests = frame(spark, "search_requests", terms)
+    got = rows(search.search_batch(requests, shop), "seq", "kind", "item_name")
+    want = []
+    for seq, name, category in terms:
+        want += [(seq, "category", r[0]) for r in rows(search.search_categories(shop, name, category))]
+        want += [(seq, "product", r[0]) for r in rows(search.search_products(shop, name, category), "name")]
+    assert got == sorted(want)
