@@ -33,6 +33,21 @@ def search_pattern(term: str | Column | None) -> Column:
 
 
 def matches_term(text: str | Column, term: str | Column | None) -> Column:
-    """True when lower(text) is LIKE '%term%' (term lower-cased, wildcards kept)."""
+    """True when lower(text) is LIKE '%term%' (term lower-cased, wildcards kept).
+
+    Terms without wildcards are plain substring tests and terms made only of
+    wildcards are length tests, so the pattern matcher (compiled per row when
+    the term is a column) runs only for terms that mix both.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.like(F.lower(c), search_pattern(term), F.lit("\\"))
+    if term is None or isinstance(term, str):
+        t = F.lit(term if term is not None else "")
+    else:
+        t = F.coalesce(term, F.lit(""))
+    wildcards = F.length(F.regexp_replace(t, "[^%_]", ""))
+    underscores = F.length(F.regexp_replace(t, "[^_]", ""))
+    return (
+        F.when(wildcards == 0, F.contains(F.lower(c), F.lower(t)))
+        .when(wildcards == F.length(t), F.length(c) >= underscores)
+        .otherwise(F.like(F.lower(c), search_pattern(t), F.lit("\\")))
+    )

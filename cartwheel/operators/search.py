@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.text import matches_term
+from cartwheel.functions.text import matches_term, search_pattern
 from cartwheel.operators.orders import product_category_lists
 from cartwheel.schema import Store
 
@@ -87,12 +87,37 @@ def _text_grams(text: Column) -> Column:
     return F.array_distinct(grams)
 
 
+def _term_test(term: Column) -> list[Column]:
+    """Per-term pieces of the LIKE test, computed once on the (small) term side."""
+    t = F.coalesce(term, F.lit(""))
+    wildcards = F.length(F.regexp_replace(t, "[^%_]", ""))
+    mode = F.when(wildcards == 0, 0).when(wildcards == F.length(t), 1).otherwise(2)
+    return [
+        mode.alias("mode"),
+        F.lower(t).alias("needle"),
+        F.length(F.regexp_replace(t, "[^_]", "")).alias("min_len"),
+        search_pattern(t).alias("pattern"),
+    ]
+
+
+def _passes(text: Column) -> Column:
+    """The LIKE test of a candidate row carrying its term's ``_term_test`` pieces."""
+    lowered = F.lower(text)
+    return (
+        F.when(F.col("mode") == 0, F.contains(lowered, F.col("needle")))
+        .when(F.col("mode") == 1, F.length(text) >= F.col("min_len"))
+        .otherwise(F.like(lowered, F.col("pattern"), F.lit("\\")))
+    )
+
+
 def match_terms(terms: DataFrame, items: DataFrame) -> DataFrame:
     """(key, item_id) for every term and item with lower(text) LIKE '%term%'.
 
     ``terms`` has (key, term); ``items`` has (item_id, text).
     """
-    term_grams = terms.select("key", "term", F.explode(_term_grams(F.col("term"))).alias("gram"))
+    term_grams = terms.select(
+        "key", "term", F.explode(_term_grams(F.col("term"))).alias("gram")
+    )
     wanted = term_grams.select("gram").distinct()
     index = items.select("item_id", F.explode(_text_grams(F.col("text"))).alias("gram")).join(
         wanted, "gram", "left_semi"
@@ -102,15 +127,14 @@ def match_terms(terms: DataFrame, items: DataFrame) -> DataFrame:
         term_grams.join(freq, "gram", "left")
         .groupBy("key", "term")
         .agg(F.min_by("gram", F.coalesce(F.col("freq"), F.lit(0))).alias("gram"))
+        .select("key", "gram", *_term_test(F.col("term")))
     )
     salted_index = index.withColumn("salt", F.pmod(F.xxhash64("item_id"), F.lit(SALTS)))
     salted_choice = choice.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    candidates = salted_choice.join(salted_index, ["gram", "salt"], "inner").select(
-        "key", "term", "item_id"
-    )
+    candidates = salted_choice.join(salted_index, ["gram", "salt"], "inner")
     return (
         candidates.join(items.select("item_id", "text"), "item_id", "inner")
-        .where(matches_term(F.col("text"), F.col("term")))
+        .where(_passes(F.col("text")))
         .select("key", "item_id")
     )
 

@@ -122,10 +122,10 @@ def order_create_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def take_orders(store: TableStore, requests: DataFrame, version: int | None = None) -> DataFrame:
     """Validate ``requests``, append new orders and lines to ``store``; return outcomes."""
+    version = version or store.next_version()
     validated = intake.order_validate(requests, store.read("products", upto=version))
-    validated = validated.checkpoint(eager=True)
     orders = store.read("shop_orders", upto=version)
-    created = intake.order_create(validated, orders).checkpoint(eager=True)
+    created = intake.order_create(validated, orders)
     outcomes = intake.intake_outcomes(validated, created)
     store.append("shop_orders", intake.new_orders(created), version)
     store.append("order_lines", intake.new_order_lines(created), version)
@@ -175,10 +175,9 @@ def apply_status_commands(
     With ``version`` the orders are read as they were before that version, so
     re-running the same version gives the same snapshot and outcomes.
     """
+    version = version or store.next_version()
     orders = store.read("shop_orders", upto=version)
     snapshot, outcomes = lifecycle.apply_commands(orders, commands)
-    snapshot = snapshot.checkpoint(eager=True)
-    outcomes = outcomes.checkpoint(eager=True)
     store.replace("shop_orders", snapshot, version)
     return outcomes
 

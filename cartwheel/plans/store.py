@@ -25,6 +25,6 @@ def table_append(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Append the new products of the accepted uploads and read the table back."""
     out_dir = out_dir or run_dir(spark, "table_append")
     store = TableStore(spark, out_dir, initial=root)
-    new_products = catalog_load_products(spark, root).checkpoint(eager=True)
-    store.append("products", new_products)
+    version = store.next_version()
+    store.append("products", catalog_load_products(spark, root), version)
     return store.read("products")

@@ -108,7 +108,7 @@ def product_statistics_stream(
             (F.col("sold") + F.coalesce(F.col("moved"), F.lit(0))).alias("sold"),
             (F.col("waiting") - F.coalesce(F.col("moved"), F.lit(0))).alias("waiting"),
         )
-        store.replace("statistics", updated.checkpoint(eager=True), version)
+        store.replace("statistics", updated, version)
 
     store = _command_stream(
         spark, root, out_dir, source, "product_statistics_stream", update_statistics
