@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.partitioning import distinct_on
 from cartwheel.functions.text import matches_term, search_pattern
 from cartwheel.operators.orders import product_category_lists
 from cartwheel.schema import Store
@@ -150,7 +151,7 @@ def search_batch(requests: DataFrame, store: Store) -> DataFrame:
     side when both do): that side is matched through the gram index, and the
     other side's term is tested on the joined links directly.
     """
-    req = requests.dropDuplicates(["seq"]).select("seq", "name", "category")
+    req = distinct_on(requests, "seq").select("seq", "name", "category")
     by_category = ~_has_literal(F.col("name")) & _has_literal(F.col("category"))
     products = store.products.select("product_id", "name")
     categories = store.categories.select("category_id", "category_name")

@@ -123,7 +123,9 @@ def order_create_lines(spark: SparkSession, root: str) -> DataFrame:
 def take_orders(store: TableStore, requests: DataFrame, version: int | None = None) -> DataFrame:
     """Validate ``requests``, append new orders and lines to ``store``; return outcomes."""
     version = version or store.next_version()
+    # Validated requests feed the orders, the lines and the outcomes: keep them.
     validated = intake.order_validate(requests, store.read("products", upto=version))
+    validated = validated.checkpoint(eager=True)
     orders = store.read("shop_orders", upto=version)
     created = intake.order_create(validated, orders)
     outcomes = intake.intake_outcomes(validated, created)
