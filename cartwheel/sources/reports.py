@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that keep any text intact: RFC 4180 quoting with doubled quotes,
-# no trimming on either side, and records that may span lines.
+# no trimming on either side, and records that may span lines. An empty
+# string is written quoted and must read back as itself, so null is spelled
+# as a lone NUL character instead of as the empty field.
 _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
 }
 
 
