@@ -65,3 +65,20 @@ def test_store_validate_reports_each_rule(spark, shop):
     assert ("shop_orders", "5", "bad status") in got
     assert ("shop_orders", "5", "null") in got
     assert store_validate(shop).count() == 0
+
+
+def test_catalog_files_are_read_whole(spark, scratch):
+    import os
+
+    from cartwheel.sources.catalog_csv import catalog_records, read_catalog_files
+
+    folder = os.path.join(scratch, "uploads")
+    os.makedirs(folder)
+    for i, text in enumerate(["Food,Milk,1\r\n\r\n", '"a,b","x\ny",2\n', ""]):
+        with open(os.path.join(folder, f"f{i}.csv"), "w", newline="") as handle:
+            handle.write(text)
+        os.utime(os.path.join(folder, f"f{i}.csv"), (1_700_000_000 + i, 1_700_000_000 + i))
+    uploads = read_catalog_files(spark, folder)
+    assert rows(uploads, "upload_id", "file_name") == [(1, "f0.csv"), (2, "f1.csv")]
+    records = rows(catalog_records(uploads), "upload_id", "line_no", "fields", "name")
+    assert records == [(1, 0, 3, "Milk"), (1, 1, 0, None), (2, 0, 3, "x\ny")]
