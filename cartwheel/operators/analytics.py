@@ -184,3 +184,13 @@ SELECT user_id, COUNT(*) AS orders,
        MAX(created_at) AS last_order_at
 FROM t GROUP BY user_id
 """
+
+HEAVY_HITTER_PRODUCTS_SQL = """
+WITH s AS (
+    SELECT l.product_id, SUM(l.quantity) AS sold
+    FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id AND o.status = 'COMPLETE'
+    GROUP BY 1
+), t AS (SELECT SUM(sold) AS total FROM s)
+SELECT s.product_id, CAST(s.sold AS DOUBLE) / t.total AS share
+FROM s, t WHERE s.sold >= 0.01 * t.total
+"""

@@ -96,3 +96,9 @@ def store_table_scan(spark: SparkSession, root: str, name: str = "shop_orders")
     if name not in STORE_SCHEMAS:
         raise ValueError(f"not a store table: {name}")
     return read_table(spark, root, name)
+
+
+# Reference SQL: the orders table scanned whole with its declared columns.
+ORDERS_TABLE_SCAN_SQL = """
+SELECT order_id, user_id, status, created_at, user_email FROM shop_orders
+"""

@@ -2,8 +2,10 @@
 
 import pytest
 
+from cartwheel.operators import analytics, lifecycle, search
+from cartwheel.operators import orders as ords
 from cartwheel.operators import statistics as stats
-from cartwheel.sources.store import load_store
+from cartwheel.sources.store import load_store, read_table
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -15,6 +17,47 @@ CASES = {
     "product_waiting": (stats.product_waiting, stats.PRODUCT_WAITING_SQL),
     "category_statistics": (stats.category_statistics, stats.CATEGORY_STATISTICS_SQL),
     "category_revenue": (stats.category_revenue, stats.CATEGORY_REVENUE_SQL),
+    "order_totals": (ords.order_totals, ords.ORDER_TOTALS_SQL),
+    "orders_to_deliver": (ords.orders_to_deliver, ords.ORDERS_TO_DELIVER_SQL),
+    "orders_of_removed_users": (ords.orders_of_removed_users, ords.ORDERS_OF_REMOVED_USERS_SQL),
+    "product_category_lists": (ords.product_category_lists, ords.PRODUCT_CATEGORY_LISTS_SQL),
+    "daily_order_volume": (analytics.daily_order_volume, analytics.DAILY_ORDER_VOLUME_SQL),
+    "monthly_product_sales": (analytics.monthly_product_sales, analytics.MONTHLY_PRODUCT_SALES_SQL),
+    "unordered_products": (analytics.unordered_products, analytics.UNORDERED_PRODUCTS_SQL),
+    "top_products_per_category": (
+        analytics.top_products_per_category, analytics.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    "distinct_buyers": (analytics.distinct_buyers, analytics.DISTINCT_BUYERS_SQL),
+    "user_order_summary": (analytics.user_order_summary, analytics.USER_ORDER_SUMMARY_SQL),
+    "heavy_hitter_products": (
+        analytics.heavy_hitter_products, analytics.HEAVY_HITTER_PRODUCTS_SQL),
+}
+
+# Queries that also read raw inputs: (operator of (store, read), SQL).
+INPUT_CASES = {
+    "order_lifecycle": (
+        lambda s, r: lifecycle.order_lifecycle(s.orders, r("status_commands")),
+        lifecycle.ORDER_LIFECYCLE_SQL,
+    ),
+    "order_status_update": (
+        lambda s, r: lifecycle.apply_commands(s.orders, r("status_commands"))[1],
+        lifecycle.ORDER_STATUS_UPDATE_SQL,
+    ),
+    "order_pick_up": (
+        lambda s, r: lifecycle.order_pick_up(s.orders, r("status_commands")),
+        lifecycle.ORDER_PICK_UP_SQL,
+    ),
+    "order_deliver": (
+        lambda s, r: lifecycle.order_deliver(s.orders, r("status_commands")),
+        lifecycle.ORDER_DELIVER_SQL,
+    ),
+    "delivery_durations": (
+        lambda s, r: lifecycle.delivery_durations(s.orders, r("status_commands")),
+        lifecycle.DELIVERY_DURATIONS_SQL,
+    ),
+    "search_batch": (
+        lambda s, r: search.search_batch(r("search_requests"), s),
+        search.SEARCH_BATCH_SQL,
+    ),
 }
 
 
@@ -22,5 +65,14 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, folder):
     op, sql = CASES[name]
-    path = data_dir(folder) if folder != "odd" else data_dir("odd")
+    path = data_dir(folder)
     assert_same(op(load_store(spark, path)), path, sql)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(INPUT_CASES))
+def test_input_queries_match_reference_sql(spark, name, folder):
+    op, sql = INPUT_CASES[name]
+    path = data_dir(folder)
+    df = op(load_store(spark, path), lambda t: read_table(spark, path, t))
+    assert_same(df, path, sql)
