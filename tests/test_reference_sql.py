@@ -2,9 +2,11 @@
 
 import pytest
 
-from cartwheel.operators import analytics, lifecycle, search
+from cartwheel.operators import analytics, intake, lifecycle, search
 from cartwheel.operators import orders as ords
 from cartwheel.operators import statistics as stats
+from cartwheel.plans import orders as order_jobs
+from cartwheel.plans import replay_sql
 from cartwheel.sources.store import load_store, read_table
 from tests.conftest import data_dir
 from tests.oracle import assert_same
@@ -58,6 +60,32 @@ INPUT_CASES = {
         lambda s, r: search.search_batch(r("search_requests"), s),
         search.SEARCH_BATCH_SQL,
     ),
+    "order_create": (
+        lambda s, r: intake.new_orders(intake.order_create(
+            intake.order_validate(r("order_requests"), s.products), s.orders)),
+        intake.ORDER_CREATE_SQL,
+    ),
+    "order_create_lines": (
+        lambda s, r: intake.new_order_lines(intake.order_create(
+            intake.order_validate(r("order_requests"), s.products), s.orders)),
+        intake.ORDER_CREATE_LINES_SQL,
+    ),
+    "intake_error_summary": (
+        lambda s, r: intake.intake_error_summary(intake.order_validate(r("order_requests"), s.products)),
+        intake.INTAKE_ERROR_SUMMARY_SQL,
+    ),
+}
+
+# Jobs run end to end on a folder, against their SQL.
+JOB_CASES = {
+    "order_intake": (order_jobs.order_intake, intake.ORDER_INTAKE_SQL),
+    "orders_after_replay": (order_jobs.orders_after_replay, replay_sql.ORDERS_AFTER_REPLAY_SQL),
+    "statistics_after_replay": (
+        order_jobs.statistics_after_replay, replay_sql.STATISTICS_AFTER_REPLAY_SQL),
+    "category_statistics_after_replay": (
+        order_jobs.category_statistics_after_replay,
+        replay_sql.CATEGORY_STATISTICS_AFTER_REPLAY_SQL,
+    ),
 }
 
 
@@ -76,3 +104,11 @@ def test_input_queries_match_reference_sql(spark, name, folder):
     path = data_dir(folder)
     df = op(load_store(spark, path), lambda t: read_table(spark, path, t))
     assert_same(df, path, sql)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+def test_jobs_match_reference_sql(spark, name, folder):
+    job, sql = JOB_CASES[name]
+    path = data_dir(folder)
+    assert_same(job(spark, path), path, sql)
