@@ -2,9 +2,10 @@
 
 import pytest
 
-from cartwheel.operators import analytics, intake, lifecycle, search
+from cartwheel.operators import analytics, intake, lifecycle, search, users
 from cartwheel.operators import orders as ords
 from cartwheel.operators import statistics as stats
+from cartwheel.plans import accounts
 from cartwheel.plans import orders as order_jobs
 from cartwheel.plans import replay_sql
 from cartwheel.sources.store import load_store, read_table
@@ -78,6 +79,11 @@ INPUT_CASES = {
 
 # Jobs run end to end on a folder, against their SQL.
 JOB_CASES = {
+    "user_validate": (accounts.user_validate, users.USER_VALIDATE_SQL),
+    "user_register": (accounts.user_register, users.USER_REGISTER_SQL),
+    "user_signup": (accounts.user_signup, users.USER_SIGNUP_SQL),
+    "user_delete": (accounts.user_delete, users.USER_DELETE_SQL),
+    "user_deletion": (accounts.user_deletion, users.USER_DELETION_SQL),
     "order_intake": (order_jobs.order_intake, intake.ORDER_INTAKE_SQL),
     "orders_after_replay": (order_jobs.orders_after_replay, replay_sql.ORDERS_AFTER_REPLAY_SQL),
     "statistics_after_replay": (
