@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from cartwheel.session import materialize
 
 _PART = "__part"
 _POS = "__pos"
@@ -45,7 +46,7 @@ def number_rows(
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
         )
     )
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged)
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         _PART,

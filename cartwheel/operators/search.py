@@ -220,3 +220,12 @@ UNION ALL
 SELECT DISTINCT h.seq, 'product' AS kind, p.product_id AS item_id, p.name AS item_name
 FROM hits h JOIN products p ON p.product_id = h.product_id
 """
+
+# Reference SQL for the category half with both terms empty (every linked
+# category whose linked product exists).
+SEARCH_CATEGORIES_ALL_SQL = """
+SELECT DISTINCT c.category_name
+FROM product_categories pc
+JOIN products p ON p.product_id = pc.product_id
+JOIN categories c ON c.category_id = pc.category_id
+"""

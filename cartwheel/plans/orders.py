@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators import analytics, intake, lifecycle
 from cartwheel.operators import orders as ords
 from cartwheel.operators import statistics as stats
-from cartwheel.session import run_dir
+from cartwheel.session import materialize, run_dir
 from cartwheel.sources import reports
 from cartwheel.sources.store import load_store, read_table
 from cartwheel.sources.tables import TableStore
@@ -125,7 +125,7 @@ def take_orders(store: TableStore, requests: DataFrame, version: int | None = No
     version = version or store.next_version()
     # Validated requests feed the orders, the lines and the outcomes: keep them.
     validated = intake.order_validate(requests, store.read("products", upto=version))
-    validated = validated.checkpoint(eager=True)
+    validated = materialize(validated)
     orders = store.read("shop_orders", upto=version)
     created = intake.order_create(validated, orders)
     outcomes = intake.intake_outcomes(validated, created)
@@ -224,3 +224,8 @@ def statistics_after_replay(spark: SparkSession, root: str) -> DataFrame:
 def category_statistics_after_replay(spark: SparkSession, root: str) -> DataFrame:
     """Category ranking after the day's requests and commands."""
     return stats.category_statistics(_replayed_store(spark, root))
+
+
+def courier_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Status commands per day and action, split into succeeded and failed."""
+    return lifecycle.courier_workload(*_commands(spark, root))

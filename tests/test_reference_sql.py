@@ -61,6 +61,12 @@ INPUT_CASES = {
         lambda s, r: search.search_batch(r("search_requests"), s),
         search.SEARCH_BATCH_SQL,
     ),
+    "courier_workload": (
+        lambda s, r: lifecycle.courier_workload(s.orders, r("status_commands")),
+        lifecycle.COURIER_WORKLOAD_SQL,
+    ),
+    "search_categories": (
+        lambda s, r: search.search_categories(s, "", None), search.SEARCH_CATEGORIES_ALL_SQL),
     "order_create": (
         lambda s, r: intake.new_orders(intake.order_create(
             intake.order_validate(r("order_requests"), s.products), s.orders)),
