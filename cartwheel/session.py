@@ -39,3 +39,25 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Session settings for large clusters reading terabytes: adaptive execution
+# re-plans joins from measured sizes, merges small shuffle partitions and
+# splits skewed ones (a product on a tenth of all lines, a buyer with 4% of
+# orders); partitions of about 256 MB keep tasks in executor memory.
+LARGE_CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def configure(builder: SparkSession.Builder, settings: dict[str, str] | None = None):
+    """Apply ``settings`` (default ``LARGE_CLUSTER_SETTINGS``) to a session builder."""
+    for key, value in (settings or LARGE_CLUSTER_SETTINGS).items():
+        builder = builder.config(key, value)
+    return builder

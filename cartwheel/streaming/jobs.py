@@ -23,6 +23,12 @@ from cartwheel.sources.tables import TableStore
 from cartwheel.streaming.runner import input_stream, run_to_end, unseen
 
 
+def _compact(store: TableStore, version: int, *names: str) -> None:
+    """Keep tables that grow by one version per batch cheap to list and read."""
+    for name in names:
+        store.compact(name, version)
+
+
 def _setup(spark: SparkSession, root: str, job: str, out_dir: str | None):
     out_dir = out_dir or run_dir(spark, job)
     return out_dir, TableStore(spark, f"{out_dir}/store", initial=root)
@@ -35,6 +41,7 @@ def _command_stream(spark, root, out_dir, source, job, on_applied=None) -> Table
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        _compact(store, version, "outcomes")
         fresh = unseen(batch.dropDuplicates(["seq"]), store, "seq", version)
         outcomes = apply_status_commands(store, fresh, version)
         if on_applied is not None:
@@ -130,6 +137,7 @@ def order_intake_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        _compact(store, version, "outcomes", "shop_orders", "order_lines")
         fresh = unseen(batch.dropDuplicates(["seq"]), store, "seq", version)
         store.append("outcomes", take_orders(store, fresh, version), version)
 
@@ -146,6 +154,7 @@ def signup_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        _compact(store, version, "outcomes", "shop_users")
         fresh = unseen(batch.dropDuplicates(["seq"]), store, "seq", version)
         store.append("outcomes", register_users(store, fresh, version), version)
 
@@ -162,6 +171,7 @@ def catalog_import_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        _compact(store, version, "outcomes", "products", "categories", "product_categories")
         fresh = unseen(batch.dropDuplicates(["upload_id"]), store, "upload_id", version)
         store.append("outcomes", import_in_order(store, fresh, version), version)
 

@@ -82,3 +82,14 @@ def test_catalog_files_are_read_whole(spark, scratch):
     assert rows(uploads, "upload_id", "file_name") == [(1, "f0.csv"), (2, "f1.csv")]
     records = rows(catalog_records(uploads), "upload_id", "line_no", "fields", "name")
     assert records == [(1, 0, 3, "Milk"), (1, 1, 0, None), (2, 0, 3, "x\ny")]
+
+
+def test_compaction_keeps_rows_and_later_appends(spark, scratch, shop):
+    store = TableStore(spark, scratch, initial=None)
+    store.replace("products", shop.products, 1)
+    for v in range(2, 6):
+        store.append("products", frame(spark, "products", [(10 + v, f"P{v}", Decimal("1"))]), v)
+    store.compact("products", 6, every=3)
+    store.append("products", frame(spark, "products", [(99, "Late", Decimal("2"))]), 6)
+    assert store.read("products").count() == 6 + 4 + 1
+    assert [v[1] for v in store.versions("products")][-2:] == ["snapshot", "append"]
