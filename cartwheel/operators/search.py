@@ -221,7 +221,7 @@ SELECT DISTINCT h.seq, 'product' AS kind, p.product_id AS item_id, p.name AS ite
 FROM hits h JOIN products p ON p.product_id = h.product_id
 """
 
-# Reference SQL for the category half with both terms empty (every linked
+# Expected-result SQL for the category half with both terms empty (every linked
 # category whose linked product exists).
 SEARCH_CATEGORIES_ALL_SQL = """
 SELECT DISTINCT c.category_name

@@ -111,7 +111,7 @@ def category_revenue(store: Store) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, store tables as views) stating what each
+# Expected-result SQL (DuckDB dialect, store tables as views) stating what each
 # report returns; the tests compare the operators above with it.
 PRODUCT_STATISTICS_SQL = """
 SELECT p.name,

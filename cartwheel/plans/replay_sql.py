@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the replay jobs: a day's order requests
+"""Expected-result SQL (DuckDB dialect) for the replay jobs: a day's order requests
 are validated and created, then the day's status commands are applied to the
 old and new orders together."""
 

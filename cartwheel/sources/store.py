@@ -98,7 +98,7 @@ def store_table_scan(spark: SparkSession, root: str, name: str = "shop_orders")
     return read_table(spark, root, name)
 
 
-# Reference SQL: the orders table scanned whole with its declared columns.
+# Expected-result SQL: the orders table scanned whole with its declared columns.
 ORDERS_TABLE_SCAN_SQL = """
 SELECT order_id, user_id, status, created_at, user_email FROM shop_orders
 """

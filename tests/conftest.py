@@ -52,7 +52,10 @@ def ts(day: int, hour: int = 10) -> dt.datetime:
 
 @pytest.fixture()
 def shop(spark) -> Store:
-    """The hand-sized shop: six products, six categories, four users, four orders."""
+    """The hand-sized shop: six products, six categories, four users, four orders.
+
+    Every name and email here is made up for the tests.
+    """
     products = frame(
         spark,
         "products",

@@ -1,4 +1,4 @@
-"""Operators against their reference SQL on the shared tables and the odd copy."""
+"""Operators against their expected-result SQL on the shared tables and the odd copy."""
 
 import pytest
 
@@ -103,7 +103,7 @@ JOB_CASES = {
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     op, sql = CASES[name]
     path = data_dir(folder)
     assert_same(op(load_store(spark, path)), path, sql)
@@ -111,7 +111,7 @@ def test_matches_reference_sql(spark, name, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(INPUT_CASES))
-def test_input_queries_match_reference_sql(spark, name, folder):
+def test_input_queries_match_expected_sql(spark, name, folder):
     op, sql = INPUT_CASES[name]
     path = data_dir(folder)
     df = op(load_store(spark, path), lambda t: read_table(spark, path, t))
@@ -120,7 +120,7 @@ def test_input_queries_match_reference_sql(spark, name, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(JOB_CASES))
-def test_jobs_match_reference_sql(spark, name, folder):
+def test_jobs_match_expected_sql(spark, name, folder):
     job, sql = JOB_CASES[name]
     path = data_dir(folder)
     assert_same(job(spark, path), path, sql)

@@ -25,6 +25,7 @@ def first_errors(spark, shop, *contents):
 
 
 def test_catalog_rules(spark, shop):
+    # Catalog files made up for the test, most of them deliberately broken.
     assert first_errors(
         spark, shop,
         "Food,Milk",
@@ -97,6 +98,7 @@ def test_csv_parsing_matches_python_csv(spark, contents):
 
 
 def test_order_bodies(spark, shop):
+    # Request bodies made up for the test, several deliberately malformed.
     bodies = [
         "{}",
         '{"requests": []}',
@@ -127,6 +129,7 @@ def test_order_bodies(spark, shop):
 
 
 def test_status_log(spark, shop):
+    # A command log made up for the test, with out-of-order and bad commands.
     log = [(1, "deliver", '{"id": 3}'), (2, "pick_up", '{"id": 3}'), (3, "pick_up", '{"id": 3}'),
            (4, "deliver", '{"id": 3}'), (5, "deliver", '{"id": 2}'), (6, "pick_up", '{"id": 99}'),
            (7, "pick_up", "{}")]
@@ -140,6 +143,7 @@ def test_status_log(spark, shop):
 
 
 def test_signups_and_deletions(spark, shop):
+    # Names, emails and passwords made up for the test.
     signups = frame(spark, "signups", [
         (1, "Di", "", "", "password1", 2),
         (2, "Di", "Doe", "di@example", "passwor", 2),

@@ -14,6 +14,7 @@ from tests.conftest import frame, rows
 
 
 def test_delimited_report_keeps_awkward_names(spark, scratch):
+    # Product names made up for the test.
     names = ["a|b", "comma, inside", 'quote "x"', "  padded  ", "", "line\nbreak", "Ünïcödé 商品"]
     df = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "name string, sold bigint")
     reports.write_delimited_report(df, f"{scratch}/r", ["name", "sold"])
