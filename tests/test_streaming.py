@@ -97,3 +97,21 @@ def test_catalog_import_stream_equals_sequential(spark, tmp_path):
     )
     want = catalog.catalog_import_sequential(spark, root, out_dir=str(tmp_path / "batch"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    """A batch run again under the same version (as after a crash) rewrites the same rows."""
+    from cartwheel.sources.tables import TableStore
+
+    root = data_dir("sf0.01")
+    store = TableStore(spark, str(tmp_path / "store"), initial=root)
+    requests = read_table(spark, root, "order_requests")
+    commands = read_table(spark, root, "status_commands")
+    first_intake = sorted(orders.take_orders(store, requests, 1).collect())
+    first_status = sorted(orders.apply_status_commands(store, commands, 2).collect())
+    snapshot = sorted(store.read("shop_orders").collect())
+    lines = store.read("order_lines").count()
+    assert sorted(orders.take_orders(store, requests, 1).collect()) == first_intake
+    assert sorted(orders.apply_status_commands(store, commands, 2).collect()) == first_status
+    assert sorted(store.read("shop_orders").collect()) == snapshot
+    assert store.read("order_lines").count() == lines
