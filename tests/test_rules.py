@@ -195,3 +195,17 @@ def test_search_batch_equals_single_searches(spark, shop):
         want += [(seq, "category", r[0]) for r in rows(search.search_categories(shop, name, category))]
         want += [(seq, "product", r[0]) for r in rows(search.search_products(shop, name, category), "name")]
     assert got == sorted(want)
+
+
+def test_upload_report_counts_per_file_name(spark, shop):
+    # Catalog files made up for the test; two share a name.
+    up = frame(spark, "catalog_uploads", [
+        (1, "a.csv", ts(5), "Food,Milk,1\n"),
+        (2, "a.csv", ts(5), "Food,Tea,x\n"),
+        (3, "b.csv", ts(5), "Food,Apple,1\n"),
+    ])
+    report = cat.upload_report(up, cat.catalog_first_error(up, shop.products))
+    assert rows(report) == [
+        ("a.csv", 2, 1, 1, "Incorrect price on line 0."),
+        ("b.csv", 1, 0, 1, "Product Apple already exists."),
+    ]
