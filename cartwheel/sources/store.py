@@ -91,6 +91,27 @@ def jdbc_scan(
     return conform(renamed, name)
 
 
+def jdbc_append(
+    df: DataFrame,
+    url: str,
+    table: str,
+    name: str,
+    properties: dict[str, str] | None = None,
+    num_partitions: int | None = None,
+) -> None:
+    """Append rows of store table ``name`` to a table of the shop's SQL database.
+
+    Each task inserts its partition in batches within its own transaction,
+    so a retried task can insert its rows again: write to a staging table
+    and move the rows in one statement where that matters. ``num_partitions``
+    caps the number of concurrent connections.
+    """
+    rows = conform(df, name)
+    if num_partitions is not None:
+        rows = rows.coalesce(num_partitions)
+    rows.write.mode("append").jdbc(url, table, properties=dict(properties or {}))
+
+
 def store_table_scan(spark: SparkSession, root: str, name: str = "shop_orders") -> DataFrame:
     """Whole store table ``name`` with its declared names and types, unfiltered."""
     if name not in STORE_SCHEMAS:
