@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session configuration."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; cartwheel jobs need a shared folder for "
-            "checkpoints, snapshots and stream state"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    """The cluster's shared checkpoint folder, from the session.
+
+    Taken from ``spark.checkpoint.dir`` (which also becomes the context's
+    checkpoint folder if none is set yet), else from a checkpoint folder set
+    on the context with ``setCheckpointDir``.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if configured:
+        if current is None:
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current is not None:
+        return current.rstrip("/")
+    raise RuntimeError(
+        "no checkpoint folder: set spark.checkpoint.dir to a folder every executor "
+        "can reach; cartwheel jobs keep checkpoints, snapshots and stream state there"
+    )
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
