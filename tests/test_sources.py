@@ -71,7 +71,7 @@ def test_store_validate_reports_each_rule(spark, shop):
 def test_catalog_files_are_read_whole(spark, scratch):
     import os
 
-    from cartwheel.sources.catalog_csv import catalog_records, read_catalog_files
+    from cartwheel.sources.catalog_csv import catalog_csv_scan, catalog_records, read_catalog_files
 
     folder = os.path.join(scratch, "uploads")
     os.makedirs(folder)
@@ -83,6 +83,8 @@ def test_catalog_files_are_read_whole(spark, scratch):
     assert rows(uploads, "upload_id", "file_name") == [(1, "f0.csv"), (2, "f1.csv")]
     records = rows(catalog_records(uploads), "upload_id", "line_no", "fields", "name")
     assert records == [(1, 0, 3, "Milk"), (1, 1, 0, None), (2, 0, 3, "x\ny")]
+    scanned = rows(catalog_csv_scan(spark, folder), "file_name", "line_no", "categories")
+    assert scanned == [("f0.csv", 0, ["Food"]), ("f0.csv", 1, None), ("f1.csv", 0, ["a,b"])]
 
 
 def test_compaction_keeps_rows_and_later_appends(spark, scratch, shop):
