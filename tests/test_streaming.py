@@ -2,7 +2,6 @@
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import lifecycle, orders as ords, statistics as stats
