@@ -6,7 +6,6 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwheel.schema import INPUT_SCHEMAS
 from cartwheel.sources.tables import TableStore
@@ -57,6 +56,3 @@ def run_to_end(
     )
     query.awaitTermination()
 
-
-def by_key(df: DataFrame, key: str) -> DataFrame:
-    return df.dropDuplicates([key]).where(F.col(key).isNotNull())
