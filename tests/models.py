@@ -160,3 +160,59 @@ def import_sequential(uploads, product_names):
             taken |= {fold(r[1]) for r in rows}
         result[upload_id] = error
     return result
+
+
+def import_batch(uploads, products, categories):
+    """Batch catalog import: (errors by upload, new products, new categories, new links).
+
+    ``uploads`` is [(upload_id, content)], ``products`` [(product_id, name)],
+    ``categories`` [(category_id, name)].
+    """
+    taken = {fold(n) for _, n in products}
+    parsed = {u: catalog_rows(c) for u, c in sorted(uploads)}
+    errors, clean = {}, []
+    for u, rows in parsed.items():
+        seen, error = set(), None
+        for n, row in enumerate(rows):
+            error = record_error(n, row, taken, seen)
+            if len(row) >= 2:
+                seen.add(fold(row[1]))
+            if error:
+                break
+        errors[u] = error
+        if error is None:
+            clean.append(u)
+    holder = {}
+    for u in clean:
+        for row in parsed[u]:
+            holder.setdefault(fold(row[1]), u)
+    for u in clean:
+        for row in parsed[u]:
+            if holder[fold(row[1])] < u:
+                errors[u] = f"Product {row[1]} already exists."
+                break
+    accepted = [u for u in sorted(parsed) if errors[u] is None]
+    next_id = max([p for p, _ in products], default=0)
+    new_products, ids = [], {}
+    for u in accepted:
+        for n, row in enumerate(parsed[u]):
+            next_id += 1
+            ids[(u, n)] = next_id
+            new_products.append((next_id, row[1], parse_price(row[2])))
+    known = {}
+    for cid, name in sorted(categories):
+        known.setdefault(fold(name), cid)
+    next_cat = max([c for c, _ in categories], default=0)
+    new_categories = []
+    for u in accepted:
+        for row in parsed[u]:
+            for token in row[0].split("|"):
+                if fold(token) not in known:
+                    next_cat += 1
+                    known[fold(token)] = next_cat
+                    new_categories.append((next_cat, token))
+    links = sorted(
+        (ids[(u, n)], known[fold(t)])
+        for u in accepted for n, row in enumerate(parsed[u]) for t in row[0].split("|")
+    )
+    return errors, new_products, new_categories, links

@@ -80,3 +80,26 @@ def test_sequential_catalog_import_matches_model(spark, folder):
     checked = cat.record_checks(cat.catalog_records(uploads), products)
     got = {r["upload_id"]: r["error"] for r in cat.sequential_verdicts(uploads, checked).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_batch_catalog_import_matches_model(spark, folder):
+    root = data_dir(folder)
+    uploads = read_table(spark, root, "catalog_uploads")
+    products = read_table(spark, root, "products")
+    categories = read_table(spark, root, "categories")
+    errors, new_products, new_categories, links = models.import_batch(
+        [(r[0], r[1]) for r in uploads.select("upload_id", "content").collect()],
+        [(r[0], r[1]) for r in products.select("product_id", "name").collect()],
+        [(r[0], r[1]) for r in categories.select("category_id", "category_name").collect()],
+    )
+    verdicts = cat.catalog_first_error(uploads, products)
+    assert {r["upload_id"]: r["error"] for r in verdicts.collect()} == errors
+    checked = cat.record_checks(cat.catalog_records(uploads), products)
+    accepted = cat.accepted_records(checked, verdicts)
+    got_products = cat.catalog_load_products(accepted, products)
+    assert sorted(tuple(r) for r in got_products.select("product_id", "name", "price").collect()) == sorted(new_products)
+    got_categories = cat.catalog_load_categories(accepted, categories)
+    assert sorted(tuple(r) for r in got_categories.collect()) == sorted(new_categories)
+    got_links = cat.catalog_load_links(accepted, got_products, categories, got_categories)
+    assert sorted(tuple(r) for r in got_links.collect()) == links
