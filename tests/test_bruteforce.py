@@ -103,3 +103,62 @@ def test_batch_catalog_import_matches_model(spark, folder):
     assert sorted(tuple(r) for r in got_categories.collect()) == sorted(new_categories)
     got_links = cat.catalog_load_links(accepted, got_products, categories, got_categories)
     assert sorted(tuple(r) for r in got_links.collect()) == links
+
+
+def test_order_history_matches_model(spark):
+    import json
+    from collections import defaultdict
+
+    from cartwheel.operators import orders as ords
+    from cartwheel.sources.store import load_store
+
+    root = data_dir("odd")
+    store = load_store(spark, root)
+    names = {r[0]: (r[1], r[2]) for r in store.products.collect()}
+    cat_names = {r[0]: r[1] for r in store.categories.collect()}
+    cats = defaultdict(set)
+    for p, c in store.product_categories.collect():
+        cats[p].add(cat_names[c])
+    lines = defaultdict(list)
+    for o, n, p, q in store.order_lines.collect():
+        lines[o].append((n, p, q))
+    want = {}
+    for o, u, status, created, _ in store.orders.collect():
+        items = [(tuple(sorted(cats[p], key=lambda s: s.encode())), names[p][0], names[p][1], q)
+                 for _, p, q in sorted(lines[o])]
+        want[o] = (u, items, sum((i[2] * i[3] for i in items), 0), status, created)
+    history = ords.order_history(store)
+    got = {
+        r["order_id"]: (
+            r["user_id"],
+            [(tuple(x["categories"]), x["name"], x["price"], x["quantity"]) for x in r["products"]],
+            r["price"], r["status"], r["timestamp"],
+        )
+        for r in history.collect()
+    }
+    assert got == want
+    docs = ords.order_history_documents(history).collect()
+    per_user = defaultdict(list)
+    for o, v in sorted(want.items()):
+        per_user[v[0]].append(o)
+    assert len(docs) == len(per_user)
+    for d in docs[:50]:
+        parsed = json.loads(d["document"])
+        assert [e["order_id"] for e in parsed["orders"]] == per_user[d["user_id"]]
+        first = parsed["orders"][0]
+        assert first["timestamp"].endswith(" GMT") and len(first["products"]) == len(
+            want[first["order_id"]][1])
+
+
+def test_json_report_parses_back_to_statistics(spark):
+    import json
+
+    from cartwheel.operators import statistics as stats
+    from cartwheel.sources import reports
+    from cartwheel.sources.store import load_store
+
+    store = load_store(spark, data_dir("odd"))
+    doc = reports.json_document(stats.product_statistics(store), "statistics").collect()
+    parsed = json.loads(doc[0]["document"])
+    got = sorted((e["name"], e["sold"], e["waiting"]) for e in parsed["statistics"])
+    assert got == sorted(tuple(r) for r in stats.product_statistics(store).collect())
