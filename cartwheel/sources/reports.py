@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,15 +56,21 @@ def json_document(
     """Render rows as documents ``{root: [element, ...]}``, one per ``by`` group.
 
     ``element`` defaults to a struct of all columns of ``df`` except ``by``.
-    With no ``by`` the result is one row holding every element, so use it for
-    report-sized inputs; ``write_json_lines`` writes large results in parallel.
+    Elements are rendered to JSON in parallel where the rows lie; the group
+    only joins finished strings. With no ``by`` the result is one row holding
+    every element, so use it for report-sized inputs; ``write_json_lines``
+    writes large results in parallel.
     """
     by = list(by)
     if element is None:
         element = F.struct(*[F.col(c) for c in df.columns if c not in by])
-    grouped = df.groupBy(*by) if by else df.groupBy()
-    docs = grouped.agg(F.collect_list(element).alias(root))
-    return docs.select(*by, F.to_json(F.struct(F.col(root))).alias("document"))
+    rendered = df.select(*by, F.to_json(element).alias("__json"))
+    grouped = rendered.groupBy(*by) if by else rendered.groupBy()
+    docs = grouped.agg(F.collect_list("__json").alias("__parts"))
+    head = F.lit("{" + json.dumps(root) + ":[")
+    return docs.select(
+        *by, F.concat(head, F.array_join("__parts", ","), F.lit("]}")).alias("document")
+    )
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
