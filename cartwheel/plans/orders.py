@@ -26,21 +26,26 @@ def order_history(spark: SparkSession, root: str, user_id: int | None = None) ->
 
 
 def order_history_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """One JSON document ``{"orders": [...]}`` per buyer; written when ``out_dir`` is given."""
+    """One JSON document ``{"orders": [...]}`` per buyer, written as JSON lines.
+
+    The documents go to ``out_dir`` (a new run folder by default) and are
+    returned as read back from there.
+    """
+    out_dir = out_dir or run_dir(spark, "order_history_export")
     docs = ords.order_history_documents(ords.order_history(load_store(spark, root)))
-    if out_dir is not None:
-        reports.write_json_lines(docs, out_dir)
-    return docs
+    reports.write_json_lines(docs, out_dir)
+    return spark.read.schema("user_id BIGINT, document STRING").json(out_dir)
 
 
 def orders_to_deliver(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Courier queue: orders waiting for pick-up with the buyer's email.
 
-    With ``out_dir`` the queue is also written as the document ``{"orders": [...]}``.
+    The queue is also written as the document ``{"orders": [...]}`` under
+    ``out_dir`` (a new run folder by default).
     """
     queue = ords.orders_to_deliver(load_store(spark, root))
-    if out_dir is not None:
-        reports.write_text_lines(reports.json_document(queue, "orders"), "document", out_dir)
+    out_dir = out_dir or run_dir(spark, "orders_to_deliver")
+    reports.write_text_lines(reports.json_document(queue, "orders"), "document", out_dir)
     return queue
 
 
@@ -216,9 +221,19 @@ def orders_after_replay(spark: SparkSession, root: str) -> DataFrame:
     return _replayed_store(spark, root).orders
 
 
-def statistics_after_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Units sold and waiting per product after the day's requests and commands."""
-    return stats.product_statistics(_replayed_store(spark, root))
+def statistics_after_replay(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Units sold and waiting per product after the day's requests and commands.
+
+    The updated orders and lines and the statistics are written under
+    ``out_dir`` (a new run folder by default).
+    """
+    out_dir = out_dir or run_dir(spark, "statistics_after_replay")
+    store = replay_day(spark, root, out_dir)
+    replayed = load_store(spark, root).replace(
+        orders=store.read("shop_orders"), order_lines=store.read("order_lines")
+    )
+    store.replace("statistics", stats.product_statistics(replayed), store.next_version())
+    return store.read_any("statistics")
 
 
 def category_statistics_after_replay(spark: SparkSession, root: str) -> DataFrame:
