@@ -88,56 +88,58 @@ def _text_grams(text: Column) -> Column:
     return F.array_distinct(grams)
 
 
-def _term_test(term: Column) -> list[Column]:
+def _term_test(term: Column, prefix: str = "") -> list[Column]:
     """Per-term pieces of the LIKE test, computed once on the (small) term side."""
     t = F.coalesce(term, F.lit(""))
     wildcards = F.length(F.regexp_replace(t, "[^%_]", ""))
     mode = F.when(wildcards == 0, 0).when(wildcards == F.length(t), 1).otherwise(2)
     return [
-        mode.alias("mode"),
-        F.lower(t).alias("needle"),
-        F.length(F.regexp_replace(t, "[^_]", "")).alias("min_len"),
-        search_pattern(t).alias("pattern"),
+        mode.alias(prefix + "mode"),
+        F.lower(t).alias(prefix + "needle"),
+        F.length(F.regexp_replace(t, "[^_]", "")).alias(prefix + "min_len"),
+        search_pattern(t).alias(prefix + "pattern"),
     ]
 
 
-def _passes(text: Column) -> Column:
-    """The LIKE test of a candidate row carrying its term's ``_term_test`` pieces."""
+def _passes(text: Column, prefix: str = "") -> Column:
+    """The LIKE test of a row carrying its term's ``_term_test`` pieces."""
     lowered = F.lower(text)
     return (
-        F.when(F.col("mode") == 0, F.contains(lowered, F.col("needle")))
-        .when(F.col("mode") == 1, F.length(text) >= F.col("min_len"))
-        .otherwise(F.like(lowered, F.col("pattern"), F.lit("\\")))
+        F.when(F.col(prefix + "mode") == 0, F.contains(lowered, F.col(prefix + "needle")))
+        .when(F.col(prefix + "mode") == 1, F.length(text) >= F.col(prefix + "min_len"))
+        .otherwise(F.like(lowered, F.col(prefix + "pattern"), F.lit("\\")))
     )
 
 
-def match_terms(terms: DataFrame, items: DataFrame) -> DataFrame:
-    """(key, item_id) for every term and item with lower(text) LIKE '%term%'.
+def _test_columns(prefix: str) -> list[str]:
+    return [prefix + c for c in ("mode", "needle", "min_len", "pattern")]
 
-    ``terms`` has (key, term); ``items`` has (item_id, text).
+
+def match_terms(terms: DataFrame, items: DataFrame, payload: tuple[str, ...] = ()) -> DataFrame:
+    """(key, item_id, text, *payload) for every term and item with lower(text) LIKE '%term%'.
+
+    ``terms`` has (key, term, *payload); ``items`` has (item_id, text). The
+    index rows carry the text, so candidates are tested without a join back
+    to the items.
     """
     term_grams = terms.select(
-        "key", "term", F.explode(_term_grams(F.col("term"))).alias("gram")
+        "key", "term", *payload, F.explode(_term_grams(F.col("term"))).alias("gram")
     )
     wanted = term_grams.select("gram").distinct()
-    index = items.select("item_id", F.explode(_text_grams(F.col("text"))).alias("gram")).join(
-        wanted, "gram", "left_semi"
-    )
+    index = items.select(
+        "item_id", "text", F.explode(_text_grams(F.col("text"))).alias("gram")
+    ).join(wanted, "gram", "left_semi")
     freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     choice = (
         term_grams.join(freq, "gram", "left")
-        .groupBy("key", "term")
+        .groupBy("key", "term", *payload)
         .agg(F.min_by("gram", F.coalesce(F.col("freq"), F.lit(0))).alias("gram"))
-        .select("key", "gram", *_term_test(F.col("term")))
+        .select("key", "gram", *payload, *_term_test(F.col("term")))
     )
     salted_index = index.withColumn("salt", F.pmod(F.xxhash64("item_id"), F.lit(SALTS)))
     salted_choice = choice.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     candidates = salted_choice.join(salted_index, ["gram", "salt"], "inner")
-    return (
-        candidates.join(items.select("item_id", "text"), "item_id", "inner")
-        .where(_passes(F.col("text")))
-        .select("key", "item_id")
-    )
+    return candidates.where(_passes(F.col("text"))).select("key", "item_id", "text", *payload)
 
 
 def _has_literal(term: Column) -> Column:
@@ -149,55 +151,65 @@ def search_batch(requests: DataFrame, store: Store) -> DataFrame:
 
     Each search is driven from the side whose term has literal text (the name
     side when both do): that side is matched through the gram index, and the
-    other side's term is tested on the joined links directly.
+    other side's term is tested on the joined links directly, its test
+    pieces travelling with the candidate rows.
     """
     req = distinct_on(requests, "seq").select("seq", "name", "category")
     by_category = ~_has_literal(F.col("name")) & _has_literal(F.col("category"))
     products = store.products.select("product_id", "name")
     categories = store.categories.select("category_id", "category_name")
     links = store.product_categories.select("product_id", "category_id")
+    other = _test_columns("o_")
 
-    name_side = req.where(~by_category)
-    name_hits = match_terms(
-        name_side.select(F.col("seq").alias("key"), F.col("name").alias("term")),
-        products.select(F.col("product_id").alias("item_id"), F.col("name").alias("text")),
-    ).select(F.col("key").alias("seq"), F.col("item_id").alias("product_id"))
+    name_side = req.where(~by_category).select(
+        F.col("seq").alias("key"), F.col("name").alias("term"), *_term_test(F.col("category"), "o_")
+    )
     from_names = (
-        name_hits.join(links, "product_id", "inner")
+        match_terms(
+            name_side,
+            products.select(F.col("product_id").alias("item_id"), F.col("name").alias("text")),
+            tuple(other),
+        )
+        .select(
+            F.col("key").alias("seq"), F.col("item_id").alias("product_id"),
+            F.col("text").alias("name"), *other,
+        )
+        .join(links, "product_id", "inner")
         .join(categories, "category_id", "inner")
-        .join(name_side.select("seq", "category"), "seq", "inner")
-        .where(matches_term(F.col("category_name"), F.col("category")))
-        .select("seq", "product_id", "category_id")
+        .where(_passes(F.col("category_name"), "o_"))
+        .select("seq", "product_id", "name", "category_id", "category_name")
     )
 
-    cat_side = req.where(by_category)
-    cat_hits = match_terms(
-        cat_side.select(F.col("seq").alias("key"), F.col("category").alias("term")),
-        categories.select(
-            F.col("category_id").alias("item_id"), F.col("category_name").alias("text")
-        ),
-    ).select(F.col("key").alias("seq"), F.col("item_id").alias("category_id"))
+    cat_side = req.where(by_category).select(
+        F.col("seq").alias("key"), F.col("category").alias("term"), *_term_test(F.col("name"), "o_")
+    )
     from_categories = (
-        cat_hits.join(links, "category_id", "inner")
+        match_terms(
+            cat_side,
+            categories.select(
+                F.col("category_id").alias("item_id"), F.col("category_name").alias("text")
+            ),
+            tuple(other),
+        )
+        .select(
+            F.col("key").alias("seq"), F.col("item_id").alias("category_id"),
+            F.col("text").alias("category_name"), *other,
+        )
+        .join(links, "category_id", "inner")
         .join(products, "product_id", "inner")
-        .join(cat_side.select("seq", F.col("name").alias("term")), "seq", "inner")
-        .where(matches_term(F.col("name"), F.col("term")))
-        .select("seq", "product_id", "category_id")
+        .where(_passes(F.col("name"), "o_"))
+        .select("seq", "product_id", "name", "category_id", "category_name")
     )
 
     hits = from_names.unionByName(from_categories)
-    found_categories = (
-        hits.select("seq", "category_id").distinct()
-        .join(categories, "category_id", "inner")
-        .select("seq", F.lit("category").alias("kind"), F.col("category_id").alias("item_id"),
-                F.col("category_name").alias("item_name"))
-    )
-    found_products = (
-        hits.select("seq", "product_id").distinct()
-        .join(products, "product_id", "inner")
-        .select("seq", F.lit("product").alias("kind"), F.col("product_id").alias("item_id"),
-                F.col("name").alias("item_name"))
-    )
+    found_categories = hits.select(
+        "seq", F.lit("category").alias("kind"), F.col("category_id").alias("item_id"),
+        F.col("category_name").alias("item_name"),
+    ).distinct()
+    found_products = hits.select(
+        "seq", F.lit("product").alias("kind"), F.col("product_id").alias("item_id"),
+        F.col("name").alias("item_name"),
+    ).distinct()
     return found_categories.unionByName(found_products)
 
 
