@@ -20,7 +20,7 @@ from cartwheel.schema import DELIVER, PICK_UP
 from cartwheel.session import run_dir
 from cartwheel.sources.store import load_store
 from cartwheel.sources.tables import TableStore
-from cartwheel.streaming.runner import input_stream, run_to_end, unseen
+from cartwheel.streaming.runner import input_stream, run_to_end
 
 
 def _compact(store: TableStore, version: int, *names: str) -> None:
@@ -42,13 +42,12 @@ def _command_stream(spark, root, out_dir, source, job, on_applied=None) -> Table
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         _compact(store, version, "outcomes")
-        fresh = unseen(batch.dropDuplicates(["seq"]), store, "seq", version)
-        outcomes = apply_status_commands(store, fresh, version)
+        outcomes = apply_status_commands(store, batch, version)
         if on_applied is not None:
             on_applied(store, outcomes, version)
         store.append("outcomes", outcomes, version)
 
-    run_to_end(source, handle, f"{out_dir}/checkpoint")
+    run_to_end(source, handle, f"{out_dir}/checkpoint", "seq")
     return store
 
 
@@ -138,10 +137,9 @@ def order_intake_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         _compact(store, version, "outcomes", "shop_orders", "order_lines")
-        fresh = unseen(batch.dropDuplicates(["seq"]), store, "seq", version)
-        store.append("outcomes", take_orders(store, fresh, version), version)
+        store.append("outcomes", take_orders(store, batch, version), version)
 
-    run_to_end(source, handle, f"{out_dir}/checkpoint")
+    run_to_end(source, handle, f"{out_dir}/checkpoint", "seq")
     return _outcomes(store, "seq BIGINT, order_id BIGINT, error STRING")
 
 
@@ -155,10 +153,9 @@ def signup_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         _compact(store, version, "outcomes", "shop_users")
-        fresh = unseen(batch.dropDuplicates(["seq"]), store, "seq", version)
-        store.append("outcomes", register_users(store, fresh, version), version)
+        store.append("outcomes", register_users(store, batch, version), version)
 
-    run_to_end(source, handle, f"{out_dir}/checkpoint")
+    run_to_end(source, handle, f"{out_dir}/checkpoint", "seq")
     return _outcomes(store, "seq BIGINT, user_id BIGINT, error STRING")
 
 
@@ -172,10 +169,9 @@ def catalog_import_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         _compact(store, version, "outcomes", "products", "categories", "product_categories")
-        fresh = unseen(batch.dropDuplicates(["upload_id"]), store, "upload_id", version)
-        store.append("outcomes", import_in_order(store, fresh, version), version)
+        store.append("outcomes", import_in_order(store, batch, version), version)
 
-    run_to_end(source, handle, f"{out_dir}/checkpoint")
+    run_to_end(source, handle, f"{out_dir}/checkpoint", "upload_id")
     return _outcomes(
         store, "upload_id BIGINT, accepted BOOLEAN, error STRING, new_products BIGINT"
     )

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.schema import INPUT_SCHEMAS
-from cartwheel.sources.tables import TableStore
 
 
 def input_stream(
@@ -30,26 +29,22 @@ def input_stream(
     return reader.parquet(path)
 
 
-def unseen(batch: DataFrame, store: TableStore, key: str, version: int) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` has no outcome from an earlier batch."""
-    done = store.read_any("outcomes", upto=version)
-    if done is None:
-        return batch
-    return batch.join(done.select(key).distinct(), key, "left_anti")
-
-
 def run_to_end(
     source: DataFrame,
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
+    key: str,
 ) -> None:
     """Process everything the source has now, batch by batch, then stop.
 
-    The checkpoint records which batches are committed, so running again
-    after a stop resumes after the last committed batch.
+    Rows repeating an earlier ``key`` are dropped first (redelivered
+    requests repeat their whole row). The checkpoint records which batches
+    are committed and the keys seen, so running again after a stop resumes
+    after the last committed batch.
     """
     query = (
-        source.writeStream.foreachBatch(handle)
+        source.dropDuplicates([key])
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

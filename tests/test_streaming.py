@@ -25,7 +25,7 @@ def split_input(spark, root, name, key, folder, cuts):
 
 
 def stream_in_two_runs(spark, tmp_path, name, key, cuts, job):
-    """Feed the first half of the files, stop, feed the rest, resume; return the result."""
+    """Feed the first half of the files, stop, feed the rest and a redelivery, resume."""
     root = data_dir("sf0.01")
     staged = tmp_path / "staged"
     parts = split_input(spark, root, name, key, str(staged), cuts)
@@ -33,11 +33,13 @@ def stream_in_two_runs(spark, tmp_path, name, key, cuts, job):
     inbox.mkdir(parents=True)
     out_dir = str(tmp_path / "out")
     result = None
-    for run in (parts[: len(parts) // 2], parts[len(parts) // 2:]):
-        for i, part in enumerate(run):
+    # The second run ends with the first part delivered again.
+    runs = (parts[: len(parts) // 2], parts[len(parts) // 2:] + parts[:1])
+    for r, run in enumerate(runs):
+        for part in run:
             for f in os.listdir(part):
                 if f.endswith(".parquet"):
-                    os.link(os.path.join(part, f), inbox / f"{os.path.basename(part)}-{f}")
+                    os.link(os.path.join(part, f), inbox / f"{r}-{os.path.basename(part)}-{f}")
         source = input_stream(spark, str(tmp_path / "inbox"), name, max_files_per_trigger=1)
         result = job(spark, root, out_dir=out_dir, source=source)
     return root, result
