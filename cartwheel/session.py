@@ -59,6 +59,11 @@ LARGE_CLUSTER_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Streams keep the keys they have seen (to drop redeliveries) in state;
+    # RocksDB keeps that state on local disk instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
