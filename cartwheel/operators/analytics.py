@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,7 +106,9 @@ def heavy_hitter_products(store: Store, threshold: float = 0.01) -> DataFrame:
     total = sold.agg(F.sum("sold")).first()[0] or 0
     if total == 0:
         return sold.select("product_id", F.lit(0.0).alias("share")).limit(0)
-    return sold.where(F.col("sold") >= F.lit(threshold * total)).select(
+    # Compare in exact decimals so a product right at the threshold is kept.
+    bound = Decimal(str(threshold)) * Decimal(total)
+    return sold.where(F.col("sold").cast("decimal(38,0)") >= F.lit(bound)).select(
         "product_id", (F.col("sold") / F.lit(float(total))).alias("share")
     )
 
