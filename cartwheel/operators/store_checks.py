@@ -84,3 +84,76 @@ def store_validate(store: Store) -> DataFrame:
         _violations(u, "shop_users", ("user_id",), "bad role", ~F.col("role").isin(*ROLES)),
     ]
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+# Expected-result SQL (DuckDB dialect). Names are compared on
+# lower(strip_accents(...)), which agrees with the collation on these tables.
+STORE_VALIDATE_SQL = """
+WITH v AS (
+    SELECT 'products' AS tbl, COALESCE(CAST(product_id AS VARCHAR), 'null') AS row_key, 'null' AS rule
+    FROM products WHERE product_id IS NULL OR name IS NULL OR price IS NULL
+    UNION ALL SELECT 'categories', COALESCE(CAST(category_id AS VARCHAR), 'null'), 'null'
+    FROM categories WHERE category_id IS NULL OR category_name IS NULL
+    UNION ALL SELECT 'product_categories',
+        COALESCE(CAST(product_id AS VARCHAR), 'null') || ',' || COALESCE(CAST(category_id AS VARCHAR), 'null'), 'null'
+    FROM product_categories WHERE product_id IS NULL OR category_id IS NULL
+    UNION ALL SELECT 'shop_orders', COALESCE(CAST(order_id AS VARCHAR), 'null'), 'null'
+    FROM shop_orders WHERE order_id IS NULL OR user_id IS NULL OR status IS NULL
+        OR created_at IS NULL OR user_email IS NULL
+    UNION ALL SELECT 'order_lines',
+        COALESCE(CAST(order_id AS VARCHAR), 'null') || ',' || COALESCE(CAST(line_no AS VARCHAR), 'null'), 'null'
+    FROM order_lines WHERE order_id IS NULL OR line_no IS NULL OR product_id IS NULL OR quantity IS NULL
+    UNION ALL SELECT 'shop_users', COALESCE(CAST(user_id AS VARCHAR), 'null'), 'null'
+    FROM shop_users WHERE user_id IS NULL OR forename IS NULL OR surname IS NULL
+        OR email IS NULL OR role IS NULL
+    UNION ALL SELECT 'products', CAST(product_id AS VARCHAR), 'duplicate key'
+    FROM products WHERE product_id IS NOT NULL GROUP BY product_id HAVING COUNT(*) > 1
+    UNION ALL SELECT 'categories', CAST(category_id AS VARCHAR), 'duplicate key'
+    FROM categories WHERE category_id IS NOT NULL GROUP BY category_id HAVING COUNT(*) > 1
+    UNION ALL SELECT 'shop_orders', CAST(order_id AS VARCHAR), 'duplicate key'
+    FROM shop_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING COUNT(*) > 1
+    UNION ALL SELECT 'order_lines', CAST(order_id AS VARCHAR) || ',' || CAST(line_no AS VARCHAR), 'duplicate key'
+    FROM order_lines WHERE order_id IS NOT NULL AND line_no IS NOT NULL
+    GROUP BY order_id, line_no HAVING COUNT(*) > 1
+    UNION ALL SELECT 'shop_users', CAST(user_id AS VARCHAR), 'duplicate key'
+    FROM shop_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING COUNT(*) > 1
+    UNION ALL SELECT 'products', COALESCE(CAST(product_id AS VARCHAR), 'null'), 'duplicate name'
+    FROM products WHERE lower(strip_accents(name)) IN (
+        SELECT lower(strip_accents(name)) FROM products WHERE name IS NOT NULL
+        GROUP BY 1 HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'categories', COALESCE(CAST(category_id AS VARCHAR), 'null'), 'duplicate name'
+    FROM categories WHERE lower(strip_accents(category_name)) IN (
+        SELECT lower(strip_accents(category_name)) FROM categories WHERE category_name IS NOT NULL
+        GROUP BY 1 HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'shop_users', COALESCE(CAST(user_id AS VARCHAR), 'null'), 'duplicate name'
+    FROM shop_users WHERE lower(strip_accents(email)) IN (
+        SELECT lower(strip_accents(email)) FROM shop_users WHERE email IS NOT NULL
+        GROUP BY 1 HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'product_categories',
+        CAST(product_id AS VARCHAR) || ',' || COALESCE(CAST(category_id AS VARCHAR), 'null'), 'unknown product'
+    FROM product_categories WHERE product_id IS NOT NULL
+        AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+    UNION ALL SELECT 'product_categories',
+        COALESCE(CAST(product_id AS VARCHAR), 'null') || ',' || CAST(category_id AS VARCHAR), 'unknown category'
+    FROM product_categories WHERE category_id IS NOT NULL
+        AND category_id NOT IN (SELECT category_id FROM categories WHERE category_id IS NOT NULL)
+    UNION ALL SELECT 'order_lines',
+        COALESCE(CAST(order_id AS VARCHAR), 'null') || ',' || COALESCE(CAST(line_no AS VARCHAR), 'null'), 'unknown product'
+    FROM order_lines WHERE product_id IS NOT NULL
+        AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+    UNION ALL SELECT 'order_lines',
+        CAST(order_id AS VARCHAR) || ',' || COALESCE(CAST(line_no AS VARCHAR), 'null'), 'unknown order'
+    FROM order_lines WHERE order_id IS NOT NULL
+        AND order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+    UNION ALL SELECT 'shop_orders', COALESCE(CAST(order_id AS VARCHAR), 'null'), 'bad status'
+    FROM shop_orders WHERE status NOT IN ('CREATED', 'PENDING', 'COMPLETE')
+    UNION ALL SELECT 'products', COALESCE(CAST(product_id AS VARCHAR), 'null'), 'bad price'
+    FROM products WHERE price < 0
+    UNION ALL SELECT 'order_lines',
+        COALESCE(CAST(order_id AS VARCHAR), 'null') || ',' || COALESCE(CAST(line_no AS VARCHAR), 'null'), 'bad quantity'
+    FROM order_lines WHERE quantity < 1
+    UNION ALL SELECT 'shop_users', COALESCE(CAST(user_id AS VARCHAR), 'null'), 'bad role'
+    FROM shop_users WHERE role NOT IN (0, 1, 2)
+)
+SELECT DISTINCT tbl, row_key, rule FROM v
+"""

@@ -5,6 +5,7 @@ import pytest
 from cartwheel.operators import analytics, intake, lifecycle, search, users
 from cartwheel.operators import orders as ords
 from cartwheel.operators import statistics as stats
+from cartwheel.operators import store_checks
 from cartwheel.plans import accounts
 from cartwheel.plans import orders as order_jobs
 from cartwheel.plans import replay_sql
@@ -33,6 +34,7 @@ CASES = {
     "user_order_summary": (analytics.user_order_summary, analytics.USER_ORDER_SUMMARY_SQL),
     "heavy_hitter_products": (
         analytics.heavy_hitter_products, analytics.HEAVY_HITTER_PRODUCTS_SQL),
+    "store_validate": (store_checks.store_validate, store_checks.STORE_VALIDATE_SQL),
 }
 
 # Queries that also read raw inputs: (operator of (store, read), SQL).

@@ -96,3 +96,24 @@ def test_compaction_keeps_rows_and_later_appends(spark, scratch, shop):
     store.append("products", frame(spark, "products", [(99, "Late", Decimal("2"))]), 6)
     assert store.read("products").count() == 6 + 4 + 1
     assert [v[1] for v in store.versions("products")][-2:] == ["snapshot", "append"]
+
+
+def test_store_validate_agrees_with_sql_on_a_broken_store(spark, scratch, shop):
+    import os
+
+    from cartwheel.operators.store_checks import STORE_VALIDATE_SQL
+    from cartwheel.sources.store import load_store
+    from tests.oracle import assert_same
+
+    # A store with made-up broken rows, written as Parquet for both engines.
+    broken = shop.replace(
+        products=shop.products.union(frame(spark, "products", [(1, "APPLE", Decimal("-1"))])),
+        order_lines=shop.order_lines.union(frame(spark, "order_lines", [(9, 0, 99, 0)])),
+        orders=shop.orders.union(frame(spark, "shop_orders", [(5, 2, "LOST", None, "x")])),
+    )
+    tables = {"products": broken.products, "categories": broken.categories,
+              "product_categories": broken.product_categories, "shop_orders": broken.orders,
+              "order_lines": broken.order_lines, "shop_users": broken.users}
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert_same(store_validate(load_store(spark, scratch)), scratch, STORE_VALIDATE_SQL)
