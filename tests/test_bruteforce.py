@@ -162,3 +162,23 @@ def test_json_report_parses_back_to_statistics(spark):
     parsed = json.loads(doc[0]["document"])
     got = sorted((e["name"], e["sold"], e["waiting"]) for e in parsed["statistics"])
     assert got == sorted(tuple(r) for r in stats.product_statistics(store).collect())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_total_quantiles_rank_error(spark, folder):
+    import bisect
+
+    from cartwheel.operators import analytics
+    from cartwheel.operators import orders as ords
+    from cartwheel.sources.store import load_store
+
+    store = load_store(spark, data_dir(folder))
+    totals = sorted(r[0] for r in ords.order_totals(store).select("price").collect())
+    n = len(totals)
+    got = analytics.order_total_quantiles(store).first()
+    for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+        value = got[name]
+        assert value in set(totals)
+        lo, hi = bisect.bisect_left(totals, value), bisect.bisect_right(totals, value)
+        # Some rank the value holds lies within 1% of n of q * n.
+        assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
