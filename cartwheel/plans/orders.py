@@ -62,34 +62,42 @@ def product_category_lists(spark: SparkSession, root: str) -> DataFrame:
 # Analytics -------------------------------------------------------------------
 
 def daily_order_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and units per calendar day of creation and status."""
     return analytics.daily_order_volume(load_store(spark, root))
 
 
 def monthly_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per product per month of order creation, COMPLETE orders only."""
     return analytics.monthly_product_sales(load_store(spark, root))
 
 
 def unordered_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products that no order line has ever included."""
     return analytics.unordered_products(load_store(spark, root))
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The three best-selling products of each category."""
     return analytics.top_products_per_category(load_store(spark, root))
 
 
 def distinct_buyers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buyers per product over COMPLETE orders (counted exactly)."""
     return analytics.distinct_buyers(load_store(spark, root))
 
 
 def order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order totals."""
     return analytics.order_total_quantiles(load_store(spark, root))
 
 
 def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products holding at least 1% of all units sold, with their share."""
     return analytics.heavy_hitter_products(load_store(spark, root))
 
 
 def user_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per buyer: orders, completed orders, money spent and last order time."""
     return analytics.user_order_summary(load_store(spark, root))
 
 
