@@ -68,7 +68,8 @@ def drop_common_lines(
         lines.join(common, "__key", "left_semi")
         .groupBy("__row").agg(F.collect_set("__key").alias("__gone"))
     )
-    found = keyed.join(hits, "__row", "left").withColumn(
+    # The plan is the same at every size: the texts are dealt by row, not the hits sent to all.
+    found = keyed.join(hits.hint("merge"), "__row", "left").withColumn(
         "line_dedup", _without(F.col(text), F.col("__gone"))
     )
     return found.select(
