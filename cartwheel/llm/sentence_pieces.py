@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -56,13 +57,15 @@ class PieceCodec:
         for value, i in enumerate(vocabulary.bytes):
             self._table[i] = bytes([value])
 
-    def _search(self, words: list[str]) -> list[list[int]]:
-        """Best pieces of each of the sorted ``words``, which come without their first space."""
+    def _search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Best pieces of each of ``words``, which come without their first space."""
+        order = sorted(range(len(words)), key=words.__getitem__)
+        found: list[list[int]] = [[]] * len(words)
         pieces, longest, unknown = self._pieces, self._longest, self._unknown
         best, back = [0.0], [(0, -1)]
-        before, found = "", []
-        for word in words:
-            word = " " + word
+        before = ""
+        for place in order:
+            word = " " + words[place]
             same = 0
             for a, b in zip(before, word):
                 if a != b:
@@ -85,9 +88,10 @@ class PieceCodec:
                 else:
                     ids.extend(self._bytes[b] for b in reversed(word[start].encode()))
                 end = start
-            found.append(ids[::-1])
+            found[place] = ids[::-1]
             before = word
-        return found
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; the text is taken to follow a space, and an empty one has no ids."""

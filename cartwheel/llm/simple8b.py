@@ -30,6 +30,8 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     best = np.ones(n, np.int64)
     # An escape never shares its word; it counts as the widest value.
     most = np.where(escaped, _LIMIT, held)
+    if most.max() < 1 << 32:
+        most = most.astype(np.uint32)  # half the memory to go through
     reach = 1
     for selector in range(2, len(COUNTS)):
         count = int(COUNTS[selector])
@@ -40,7 +42,7 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                 break
             most[:-step] = np.maximum(most[:-step], most[step:])
             reach += step
-        fits = (most < np.uint64(1 << (60 // count))) & (left >= count)
+        fits = (most >> most.dtype.type(60 // count) == 0) & (left >= count)
         if not fits.any():  # then no larger count fits either
             break
         best[fits] = selector

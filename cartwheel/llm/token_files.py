@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,18 @@ _OTHER_SPACE = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u20
 _RUNS = ("  ", " \n", "\n ", "\n\n")
 
 
+#: Byte-level vocabularies write a byte as the Latin-1 character it is if that
+#: is printable, and the others in their order as the characters from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_LETTER_OF_BYTE = {
+    b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)
+}
+
+
+def _byte_letters(text: str) -> str:
+    return text.encode().decode("latin-1").translate(_LETTER_OF_BYTE)
+
+
 class ByteLevelEncoder:
     """Ids of whole texts under a byte-level BPE tokenizer file, by way of their words.
 
@@ -54,20 +67,43 @@ class ByteLevelEncoder:
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._known = WordIds(self._encode)
 
-    def _encode(self, words: list) -> list[list[int]]:
-        """A tuple holds text as it is; other words follow a space unless they start a line."""
-        texts = [w[0] if isinstance(w, tuple) else w if w[:1] == "\n" else " " + w for w in words]
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _words(self, text: str) -> list:
-        if any(r in text for r in _RUNS) or any(c in text for c in _OTHER_SPACE):
-            return [(text,)]
-        words = text.replace("\n", " \n").split(" ")
-        words[0] = (words[0],)
-        return words
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that follow a space, or a line feed that they then start with."""
+        tokenize = self._tokenizer.model.tokenize
+        found = []
+        for word in words:
+            letters = word[:-1] if word[-1] in ".," else word
+            if letters.isalpha() and max(letters) < "\u0250":
+                # The split pattern leaves letters whole, so the model can have them at once.
+                ids = [t.id for t in tokenize(_byte_letters(" " + letters))]
+                if letters is not word:
+                    ids += [t.id for t in tokenize(word[-1])]
+            else:
+                text = word if word[0] == "\n" else " " + word
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            found.append(ids)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return self._known.ids([self._words(t) for t in texts])
+        # A line feed before the text lets its first word follow one; its id is cut off again.
+        plain = [not self._has_runs(t) for t in texts]
+        words = [t.replace("\n", " \n").split(" ") for t, p in zip(texts, plain) if p]
+        for w in words:
+            w[0] = "\n" + w[0]
+        known = iter(self._known.ids(words))
+        return [next(known)[1:] if p else self._whole(t) for t, p in zip(texts, plain)]
+
+    @staticmethod
+    def _has_runs(text: str) -> bool:
+        """Whether white space other than single spaces and line feeds between words is in ``text``."""
+        return (
+            text[:1] in ("", " ", "\n") or text[-1] in " \n" or any(r in text for r in _RUNS)
+            or any(c in text for c in _OTHER_SPACE)
+        )
 
 
 _ENCODERS: dict[int, ByteLevelEncoder] = {}

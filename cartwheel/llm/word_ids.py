@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -10,24 +11,24 @@ import numpy as np
 class WordIds:
     """Ids of words, each worked out once until ``limit`` distinct ones are held.
 
-    ``encode`` gets sorted distinct words and returns the ids of each. What is
-    remembered changes no result, only its cost.
+    ``encode`` gets distinct words and returns the number of ids of each, and
+    all ids in a row. What is remembered changes no result, only its cost.
     """
 
-    def __init__(self, encode: Callable[[list], list], limit: int = 1_000_000):
+    def __init__(
+        self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_500_000
+    ):
         self._encode, self._limit = encode, limit
         self._forget()
 
     def _forget(self) -> None:
-        self._index: dict[Hashable, int] = {}
+        self._index: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, np.uint32)
         self._start, self._size = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
         self._used = 0
 
-    def _learn(self, words: list) -> None:
-        found = self._encode(words)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for one in found for i in one), np.uint32, int(sizes.sum()))
+    def _learn(self, words: list[str]) -> None:
+        sizes, ids = self._encode(words)
         first, last = len(self._index), len(self._index) + len(words)
         for name, need in (("_ids", self._used + len(ids)), ("_start", last), ("_size", last)):
             held = getattr(self, name)
@@ -39,19 +40,22 @@ class WordIds:
         self._used += len(ids)
         self._index.update(zip(words, range(first, last)))
 
-    def ids(self, texts: list[list]) -> list[np.ndarray]:
+    def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The ids of each text, given as a list of words."""
-        new = {w for text in texts for w in text if w not in self._index}
-        if self._index and len(self._index) + len(new) > self._limit:
-            self._forget()
-            new = {w for text in texts for w in text}
-        if new:
-            self._learn(sorted(new, key=lambda w: (isinstance(w, tuple), w)))
-        found = []
-        for text in texts:
-            at = np.fromiter(map(self._index.__getitem__, text), np.int64, len(text))
-            size = self._size[at]
-            ends = np.cumsum(size)
-            total = int(ends[-1]) if len(ends) else 0
-            found.append(self._ids[np.repeat(self._start[at] - ends + size, size) + np.arange(total)])
-        return found
+        words = list(chain.from_iterable(texts))
+        at = list(map(self._index.get, words))
+        missing = [k for k, i in enumerate(at) if i is None]
+        if missing:
+            new = {words[k] for k in missing}
+            if self._index and len(self._index) + len(new) > self._limit:
+                self._forget()
+                missing, new = range(len(words)), set(words)
+            self._learn(list(new))
+            for k in missing:
+                at[k] = self._index[words[k]]
+        places = np.array(at, np.int64)
+        size = self._size[places]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        found = self._ids[np.repeat(self._start[places] - ends[:-1], size) + np.arange(ends[-1])]
+        stops = ends[np.cumsum([0, *map(len, texts)])]
+        return [found[a:b] for a, b in zip(stops, stops[1:])]
