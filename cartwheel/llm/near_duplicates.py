@@ -26,10 +26,14 @@ RUN = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 28, 7
 REGISTERS = BANDS * ROWS
-#: One bit of each of the first 192 registers, as three longs. Texts at the
-#: similarity limit differ in 19 of them on average, 4.2 the deviation.
-SKETCH_LONGS = 3
-MOST_DIFFERING_BITS = 40
+#: Four bits of each of the first 192 registers, as 12 longs. Texts at the
+#: similarity limit differ in 36 of them on average, with a deviation of 5.4.
+SKETCH_LONGS = 12
+#: Most differences of texts that are compared: first the likely pairs only,
+#: as each link found makes other pairs needless, then all that may be alike.
+LIKELY, POSSIBLE = 39, 50
+#: Runs of texts that a task remembers while it compares pairs.
+REMEMBERED_RUNS = 2_000_000
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -97,7 +101,8 @@ def _signature(texts: pd.Series) -> pd.DataFrame:
         key = np.zeros((len(held), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for row in range(ROWS):
             key = mix(key ^ marks[:, row::ROWS])
-        bits = np.packbits((marks[:, : 64 * SKETCH_LONGS] & np.uint64(1)).astype(np.uint8), axis=1)
+        nibbles = (marks[:, : 16 * SKETCH_LONGS] & np.uint64(15)).reshape(-1, SKETCH_LONGS, 16)
+        bits = (nibbles << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
         some = words.counts > 0
         bands += [k if s else None for k, s in zip(key.view(np.int64), some)]
         sketches += [b if s else None for b, s in zip(bits.view(np.int64), some)]
@@ -105,31 +110,55 @@ def _signature(texts: pd.Series) -> pd.DataFrame:
                          "sketch": pd.Series(sketches, dtype=object)})
 
 
-def _runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    _, value, count = _weighted_runs(Words([text]))
+def _runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    _, value, count = _weighted_runs(Words([(text or "").encode()]))
     return value, count
 
 
 @batched("double")
 def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Weighted Jaccard similarity of the texts' runs of five words; 0 where one has no words."""
-    found, last, last_runs = [], None, None
-    for left, right in zip(a, b):
-        if right != last:  # rows of one hub follow each other
-            last, last_runs = right, _runs((right or "").encode())
-        (v, n), (w, m) = _runs((left or "").encode()), last_runs
-        _, i, j = np.intersect1d(v, w, assume_unique=True, return_indices=True)
-        both = np.minimum(n[i], m[j]).sum()
-        either = n.sum() + m.sum() - both
-        found.append(both / either if either else 0.0)
+    """Weighted Jaccard similarity of the texts' runs of five words; 0 where one has no words.
+
+    The partners of one text are compared with it together.
+    """
+    known: dict = {}
+    held = 0
+    found = np.zeros(len(a))
+    a = a.reset_index(drop=True)
+    for right, at in a.groupby(b.to_numpy(), dropna=False).indices.items():
+        value, count = _runs(right if isinstance(right, str) else None)
+        if not len(value):
+            continue
+        for i in range(0, len(at), 256):
+            some = at[i: i + 256]
+            lefts = []
+            for text in a[some]:
+                if text not in known:
+                    if held > REMEMBERED_RUNS:
+                        known.clear()
+                        held = 0
+                    known[text] = _runs(text)
+                    held += len(known[text][0])
+                lefts.append(known[text])
+            values = np.concatenate([v for v, _ in lefts])
+            counts = np.concatenate([n for _, n in lefts])
+            pair = np.repeat(np.arange(len(some)), [len(v) for v, _ in lefts])
+            place = np.minimum(np.searchsorted(value, values), len(value) - 1)
+            both = np.where(value[place] == values, np.minimum(count[place], counts), 0)
+            both = np.bincount(pair, both, len(some))
+            found[some] = both / (np.bincount(pair, counts, len(some)) + count.sum() - both)
     return pd.Series(found)
 
 
-def _alike(a: str, b: str) -> Column:
-    differing = sum(
-        (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_LONGS)), F.lit(0)
-    )
-    return differing <= MOST_DIFFERING_BITS
+def _alike(a: str, b: str, most: int) -> Column:
+    """Whether two sketches differ in at most ``most`` registers."""
+    differing = F.lit(0)
+    for i in range(SKETCH_LONGS):
+        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        differing += F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return differing <= most
 
 
 def near_duplicate_groups(
@@ -156,45 +185,36 @@ def near_duplicate_groups(
     members = stored(
         reps.select(F.explode("bands").alias("band"), F.col("doc_id").alias("rep"), "sketch")
     )
+    # A text that others were copied from shares bands with more texts than
+    # its copies do, and is the best one to compare them with.
+    shared = stored(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    known = members.join(shared, "band")
+    fame = stored(known.groupBy("rep").agg(F.sum("n").alias("fame")))
     hubs = stored(
-        members.groupBy("band").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("band", "hub")
+        known.join(fame, "rep")
+        .groupBy("band").agg(F.max(F.struct("fame", (-F.col("rep")).alias("id"))).alias("top"))
+        .select("band", (-F.col("top.id")).alias("hub"))
     )
     sketches = stored(reps.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("hub_sketch")))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     pairs = (
         members.join(hubs, "band").where("rep <> hub").select("rep", "hub", "sketch").distinct()
-        .join(sketches, "hub").where(_alike("sketch", "hub_sketch"))
+        .join(sketches, "hub").where(_alike("sketch", "hub_sketch", POSSIBLE))
         .select(F.col("rep").alias("a"), F.col("hub").alias("b"))
     )
     links = _verified(pairs, texts, min_similarity)
     groups = connected_components(links)
 
     # Members of one band that are not in one group yet may still be alike.
-    placed = stored(
-        members.join(hubs, "band", "left_semi")
-        .join(groups, F.col("rep") == F.col("node"), "left")
-        .select("band", "rep", "sketch", F.coalesce("component", "rep").alias("component"))
-    )
-    mixed = stored(
-        placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high").select("band")
-    )
-    split = stored(placed.join(mixed, "band", "left_semi"))
-    other = split.select("band", F.col("rep").alias("b"), F.col("sketch").alias("b_sketch"),
-                         F.col("component").alias("b_component"))
-    rest = (
-        split.join(
-            other,
-            (split["band"] == other["band"]) & (F.col("rep") > F.col("b"))
-            & (F.col("component") != F.col("b_component")) & _alike("sketch", "b_sketch"),
+    for most in (LIKELY, POSSIBLE):
+        rest = _apart(members.join(hubs.select("band"), "band", "left_semi"), groups, most)
+        more = _verified(
+            rest.join(links, ["a", "b"], "left_anti"),
+            texts, min_similarity,
         )
-        .select(F.col("rep").alias("a"), "b").distinct()
-        .join(links.select("a", "b", F.lit(True).alias("known")), ["a", "b"], "left_anti")
-    )
-    more = _verified(rest, texts, min_similarity)
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        if not more.isEmpty():
+            links = stored(links.union(more))
+            groups = connected_components(links)
     labels = stored(
         classes.join(groups, F.col("rep") == F.col("node"), "left")
         .select("digest", F.coalesce("component", "rep").alias("component"))
@@ -205,6 +225,26 @@ def near_duplicate_groups(
     )
 
 
+def _apart(members: DataFrame, groups: DataFrame, most: int) -> DataFrame:
+    """Pairs ``a, b`` in one band but in different groups whose sketches differ in at most ``most``."""
+    placed = stored(
+        members.join(groups, F.col("rep") == F.col("node"), "left")
+        .select("band", "rep", "sketch", F.coalesce("component", "rep").alias("component"))
+    )
+    mixed = stored(
+        placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high").select("band")
+    )
+    split = stored(placed.join(mixed, "band", "left_semi"))
+    other = split.select(F.col("band").alias("b_band"), F.col("rep").alias("b"),
+                         F.col("sketch").alias("b_sketch"), F.col("component").alias("b_component"))
+    return split.join(
+        other,
+        (F.col("band") == F.col("b_band")) & (F.col("rep") > F.col("b"))
+        & (F.col("component") != F.col("b_component")) & _alike("sketch", "b_sketch", most),
+    ).select(F.col("rep").alias("a"), "b").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose texts are alike; each text is read once per pair it is in."""
     pairs = stored(pairs)
