@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_POSITIVE = r"^[1-9][0-9]*$"
+_POSITIVE = r"^[1-9][0-9]*\z"
+
+
+def is_whole(json_text: Column) -> Column:
+    """True when the text is one JSON value and nothing else.
+
+    Spark's JSON functions stop after the first value. As the only element of
+    an array the text cannot hold a further value, and as an object's member
+    it cannot be followed by anything but a further member.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), json_text, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"b":'), json_text, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & member, F.lit(False))
 
 
 def has_key(json_text: Column, key: str) -> Column:
@@ -14,7 +26,7 @@ def has_key(json_text: Column, key: str) -> Column:
     False for malformed text, null, or any JSON value that is not an object.
     """
     keys = F.json_object_keys(json_text)
-    return F.coalesce(F.array_contains(keys, F.lit(key)), F.lit(False))
+    return F.coalesce(F.array_contains(keys, F.lit(key)), F.lit(False)) & is_whole(json_text)
 
 
 def member_text(json_text: Column, key: str) -> Column:

@@ -142,8 +142,10 @@ def take_orders(store: TableStore, requests: DataFrame, version: int | None = No
     orders = store.read("shop_orders", upto=version)
     created = intake.order_create(validated, orders)
     outcomes = intake.intake_outcomes(validated, created)
-    store.append("shop_orders", intake.new_orders(created), version)
-    store.append("order_lines", intake.new_order_lines(created), version)
+    store.append_together(
+        {"shop_orders": intake.new_orders(created), "order_lines": intake.new_order_lines(created)},
+        version,
+    )
     return outcomes
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.store_checks import store_validate as check_store
-from cartwheel.plans.catalog import catalog_load_products
+from cartwheel.plans.catalog import new_products
 from cartwheel.session import run_dir
-from cartwheel.sources.store import load_store, store_table_scan
+from cartwheel.sources.store import load_store, read_table, store_table_scan
 from cartwheel.sources.tables import TableStore
 
 
@@ -22,9 +22,14 @@ def store_validate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_append(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Append the new products of the accepted uploads and read the table back."""
+    """Append the new products of the accepted uploads and read the table back.
+
+    Uploads are judged by the products the store holds, so running the job
+    again on the same ``out_dir`` adds nothing.
+    """
     out_dir = out_dir or run_dir(spark, "table_append")
     store = TableStore(spark, out_dir, initial=root)
     version = store.next_version()
-    store.append("products", catalog_load_products(spark, root), version)
+    new = new_products(read_table(spark, root, "catalog_uploads"), store.read("products", upto=version))
+    store.append("products", new, version)
     return store.read("products")

@@ -16,7 +16,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (which also becomes the context's
     checkpoint folder if none is set yet), else from a checkpoint folder set
-    on the context with ``setCheckpointDir``.
+    on the context with ``setCheckpointDir``, else under Hadoop's temporary
+    folder on the cluster's default file system.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -26,10 +27,13 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current is not None:
         return current.rstrip("/")
-    raise RuntimeError(
-        "no checkpoint folder: set spark.checkpoint.dir to a folder every executor "
-        "can reach; cartwheel jobs keep checkpoints, snapshots and stream state there"
-    )
+    # A folder on the cluster's own file system, which is the local one only without a cluster.
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(hadoop.get("hadoop.tmp.dir"), "cartwheel")
+    shared = jvm.org.apache.hadoop.fs.FileSystem.get(hadoop).makeQualified(folder).toString()
+    spark.sparkContext.setCheckpointDir(shared)
+    return shared
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -23,12 +23,6 @@ from cartwheel.sources.tables import TableStore
 from cartwheel.streaming.runner import input_stream, run_to_end
 
 
-def _compact(store: TableStore, version: int, *names: str) -> None:
-    """Keep tables that grow by one version per batch cheap to list and read."""
-    for name in names:
-        store.compact(name, version)
-
-
 def _setup(spark: SparkSession, root: str, job: str, out_dir: str | None):
     out_dir = out_dir or run_dir(spark, job)
     return out_dir, TableStore(spark, f"{out_dir}/store", initial=root)
@@ -41,7 +35,6 @@ def _command_stream(spark, root, out_dir, source, job, on_applied=None) -> Table
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        _compact(store, version, "outcomes")
         outcomes = apply_status_commands(store, batch, version)
         if on_applied is not None:
             on_applied(store, outcomes, version)
@@ -136,7 +129,6 @@ def order_intake_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        _compact(store, version, "outcomes", "shop_orders", "order_lines")
         store.append("outcomes", take_orders(store, batch, version), version)
 
     run_to_end(source, handle, f"{out_dir}/checkpoint", "seq")
@@ -152,7 +144,6 @@ def signup_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        _compact(store, version, "outcomes", "shop_users")
         store.append("outcomes", register_users(store, batch, version), version)
 
     run_to_end(source, handle, f"{out_dir}/checkpoint", "seq")
@@ -168,7 +159,6 @@ def catalog_import_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        _compact(store, version, "outcomes", "products", "categories", "product_categories")
         store.append("outcomes", import_in_order(store, batch, version), version)
 
     run_to_end(source, handle, f"{out_dir}/checkpoint", "upload_id")

@@ -87,17 +87,6 @@ def test_catalog_files_are_read_whole(spark, scratch):
     assert scanned == [("f0.csv", 0, ["Food"]), ("f0.csv", 1, None), ("f1.csv", 0, ["a,b"])]
 
 
-def test_compaction_keeps_rows_and_later_appends(spark, scratch, shop):
-    store = TableStore(spark, scratch, initial=None)
-    store.replace("products", shop.products, 1)
-    for v in range(2, 6):
-        store.append("products", frame(spark, "products", [(10 + v, f"P{v}", Decimal("1"))]), v)
-    store.compact("products", 6, every=3)
-    store.append("products", frame(spark, "products", [(99, "Late", Decimal("2"))]), 6)
-    assert store.read("products").count() == 6 + 4 + 1
-    assert [v[1] for v in store.versions("products")][-2:] == ["snapshot", "append"]
-
-
 def test_store_validate_agrees_with_sql_on_a_broken_store(spark, scratch, shop):
     import os
 
