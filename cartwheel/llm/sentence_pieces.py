@@ -25,6 +25,8 @@ from cartwheel.llm.word_ids import WordIds
 #: How much less likely a character without a piece is than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 _SPACED = re.compile(" +[^ ]*")
+#: Distinct words whose pieces a task remembers before it starts afresh.
+REMEMBERED = 700_000
 #: Texts that are encoded together.
 GROUP = 256
 
@@ -52,7 +54,7 @@ class PieceCodec:
         self._longest = max(map(len, self._pieces))
         self._bytes = vocabulary.bytes
         self._unknown = min(w for w, _ in self._pieces.values()) - UNKNOWN_PENALTY
-        self._known = WordIds(self._search)
+        self._known = WordIds(self._search, REMEMBERED)
         self._table = [p.replace(MARK, " ").encode() for p in vocabulary.pieces]
         for value, i in enumerate(vocabulary.bytes):
             self._table[i] = bytes([value])
@@ -108,7 +110,7 @@ class PieceCodec:
     def decode(self, ids) -> str:
         """The text that ``ids`` were encoded from."""
         table = self._table
-        return b"".join([table[i] for i in ids])[1:].decode(errors="replace")
+        return b"".join([table[i] for i in np.asarray(ids).tolist()])[1:].decode(errors="replace")
 
 
 _CODECS: dict[str, PieceCodec] = {}
