@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with a Viterbi search that words share.
 
-A text is cut before each run of spaces, which no piece reaches across. The
-distinct words are sorted, which is the depth-first order of their trie, and
+A text is cut before each run of spaces and each line feed, which no piece
+reaches across. The distinct words are sorted, which is the depth-first order of their trie, and
 a word keeps the forward scores of the prefix it shares with the one before.
 Characters without a piece become byte tokens, so decoding gives back every
 text exactly.
@@ -12,21 +12,22 @@ from __future__ import annotations
 import math
 import re
 from itertools import chain
+from os.path import commonprefix
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import batched
 from cartwheel.llm.vocabulary import MARK, Vocabulary, read_vocabulary
 from cartwheel.llm.word_ids import WordIds
 
 #: How much less likely a character without a piece is than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 _SPACED = re.compile(" +[^ ]*")
-#: Distinct words whose pieces a task remembers before it starts afresh.
-REMEMBERED = 700_000
+_SPACED_LINES = re.compile(" +[^ \\n]*|\\n[^ \\n]*")
+#: Distinct words whose pieces a task remembers.
+REMEMBERED = 500_000
 #: Texts that are encoded together.
 GROUP = 256
 
@@ -51,45 +52,66 @@ class PieceCodec:
         self._pieces = {
             p.replace(MARK, " "): (weights[i], i) for i, p in enumerate(vocabulary.pieces) if p
         }
-        self._longest = max(map(len, self._pieces))
+        self._begins = {p[:n] for p in self._pieces for n in range(len(p) + 1)}
+        self._states: dict[str, dict] = {}
         self._bytes = vocabulary.bytes
         self._unknown = min(w for w, _ in self._pieces.values()) - UNKNOWN_PENALTY
+        #: Whether every piece with a line feed starts with its only one, so texts can be cut there.
+        self._lines_apart = not any("\n" in p[1:] for p in vocabulary.pieces)
         self._known = WordIds(self._search, REMEMBERED)
         self._table = [p.replace(MARK, " ").encode() for p in vocabulary.pieces]
         for value, i in enumerate(vocabulary.bytes):
             self._table[i] = bytes([value])
 
+    def _state(self, text: str) -> dict:
+        """State after ``text``, known by its longest ending that begins a piece.
+
+        A state leads to others by character, and under "" holds that ending
+        and the size, weight and id of every piece that may end here.
+        """
+        while text not in self._begins:
+            text = text[1:]
+        if text not in self._states:
+            endings = ((len(text) - i, text[i:]) for i in range(len(text)))
+            ends = [(n, *self._pieces[p]) for n, p in endings if p in self._pieces]
+            self._states[text] = {"": (text, (*ends, (1, self._unknown, -1)))}
+        return self._states[text]
+
     def _search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Best pieces of each of ``words``, which come without their first space."""
-        order = sorted(range(len(words)), key=words.__getitem__)
+        """Best pieces of each of ``words``, which follow a space unless they start with a line feed."""
+        cut = self._lines_apart
+        marked = [w if cut and w[:1] == "\n" else " " + w for w in words]
         found: list[list[int]] = [[]] * len(words)
-        pieces, longest, unknown = self._pieces, self._longest, self._unknown
-        best, back = [0.0], [(0, -1)]
+        # By number of characters: the best score, its last piece, and the state.
+        best, last, states = [0.0], [(0, 0.0, -1)], [self._state("")]
         before = ""
-        for place in order:
-            word = " " + words[place]
-            same = 0
-            for a, b in zip(before, word):
-                if a != b:
-                    break
-                same += 1
-            del best[same + 1:], back[same + 1:]
-            for end in range(same + 1, len(word) + 1):
-                score, step = best[end - 1] + unknown, (end - 1, -1)
-                for start in range(max(0, end - longest), end):
-                    piece = pieces.get(word[start:end])
-                    if piece is not None and best[start] + piece[0] > score:
-                        score, step = best[start] + piece[0], (start, piece[1])
-                best.append(score)
-                back.append(step)
+        for place in sorted(range(len(words)), key=marked.__getitem__):
+            word = marked[place]
+            same = len(commonprefix((before, word)))
+            del best[same + 1:], last[same + 1:], states[same + 1:]
+            state = states[same]
+            for end, c in enumerate(word[same:], same + 1):
+                after = state.get(c)
+                if after is None:
+                    after = self._state(state[""][0] + c)
+                    if after[""][0]:  # the many characters without a piece are not remembered
+                        state[c] = after
+                state, top = after, -math.inf
+                for piece in state[""][1]:
+                    score = best[end - piece[0]] + piece[1]
+                    if score > top:
+                        top, step = score, piece
+                best.append(top)
+                last.append(step)
+                states.append(state)
             ids, end = [], len(word)
             while end:
-                start, piece = back[end]
+                size, _, piece = last[end]
+                end -= size
                 if piece >= 0:
                     ids.append(piece)
                 else:
-                    ids.extend(self._bytes[b] for b in reversed(word[start].encode()))
-                end = start
+                    ids.extend(self._bytes[b] for b in reversed(word[end].encode()))
             found[place] = ids[::-1]
             before = word
         sizes = np.fromiter(map(len, found), np.int64, len(found))
@@ -99,12 +121,15 @@ class PieceCodec:
         """Ids of each text; the text is taken to follow a space, and an empty one has no ids."""
         return self._known.ids([self._words(t) for t in texts])
 
-    @staticmethod
-    def _words(text: str) -> list[str]:
+    def _words(self, text: str) -> list[str]:
         if not text:
             return []
-        if "  " in text or text[0] == " " or text[-1] == " ":
+        if "  " in text or text[0] == " ":
+            if self._lines_apart:
+                return [w[1:] if w[0] == " " else w for w in _SPACED_LINES.findall(" " + text)]
             return [w[1:] for w in _SPACED.findall(" " + text)]
+        if self._lines_apart:
+            text = text.replace("\n", " \n")
         return text.split(" ")
 
     def decode(self, ids) -> str:
@@ -133,14 +158,15 @@ def encode_texts(
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
-    @batched("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(texts: pa.Array) -> pa.Array:
         codec, found = _codec(shared.value), []
         for i in range(0, len(texts), GROUP):
-            some = texts.iloc[i: i + GROUP]
-            found += [x.astype(np.int32) for x in codec.encode([t or "" for t in some])]
-        return pd.Series(found, dtype=object)
+            found += codec.encode([t or "" for t in texts.slice(i, GROUP).to_pylist()])
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        ids = np.concatenate([np.zeros(0, np.uint32), *found]).view(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
+    encode = F.arrow_udf(encode, "array<int>")
     return docs.select(F.col(doc_id).alias("doc_id"), encode(F.col(text)).alias("token_ids"))
 
 
@@ -148,9 +174,10 @@ def decode_texts(encoded: DataFrame, vocabulary: str, token_ids: str = "token_id
     """Add ``text`` to ``encoded``: the text its ids came from. Null ids give a null text."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
-    @batched("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    def decode(lists: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
-        return pd.Series([None if i is None else codec.decode(i) for i in ids], dtype=object)
+        return pa.array(
+            (codec.decode(i.values.to_numpy()) if i.is_valid else None for i in lists), pa.string())
 
+    decode = F.arrow_udf(decode, "string")
     return encoded.withColumn("text", decode(F.col(token_ids)))
