@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.orders import order_totals
 from cartwheel.operators.statistics import is_complete, sold_per_product
 from cartwheel.schema import Store
+from cartwheel.session import materialize
 
 # Top-k per group runs in two steps: first within (group, salt) slices, then
 # over the few survivors per group, so a group holding a third of all rows is
@@ -58,7 +59,7 @@ def monthly_product_sales(store: Store) -> DataFrame:
 def unordered_products(store: Store) -> DataFrame:
     """(product_id, name) of products on no order line at all."""
     return store.products.join(
-        store.order_lines.select("product_id"), "product_id", "left_anti"
+        store.order_lines.select("product_id").distinct(), "product_id", "left_anti"
     ).select("product_id", "name")
 
 
@@ -102,7 +103,7 @@ def order_total_quantiles(store: Store, accuracy: int = 10000) -> DataFrame:
 
 def heavy_hitter_products(store: Store, threshold: float = 0.01) -> DataFrame:
     """(product_id, share) of products holding at least ``threshold`` of units sold."""
-    sold = sold_per_product(store)
+    sold = materialize(sold_per_product(store))
     total = sold.agg(F.sum("sold")).first()[0] or 0
     if total == 0:
         return sold.select("product_id", F.lit(0.0).alias("share")).limit(0)

@@ -15,15 +15,14 @@ def _key_text(*cols: str) -> Column:
     return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in cols])
 
 
-def _violations(df: DataFrame, table: str, keys: tuple[str, ...], rule: str, fails: Column) -> DataFrame:
-    return df.where(F.coalesce(fails, F.lit(False))).select(
-        F.lit(table).alias("tbl"), _key_text(*keys).alias("row_key"), F.lit(rule).alias("rule")
-    )
-
-
-def _nulls(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
+def _row_rules(df: DataFrame, table: str, keys: tuple[str, ...], **bad: Column) -> DataFrame:
+    """Rules that single rows break, in one pass: no nulls, and ``bad`` (``bad_price=...``) not true."""
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
-    return _violations(df, table, keys, "null", any_null)
+    rules = {"null": any_null} | {name.replace("_", " "): fails for name, fails in bad.items()}
+    broken = F.array_compact(F.array(*[F.when(fails, F.lit(rule)) for rule, fails in rules.items()]))
+    return df.select(
+        F.lit(table).alias("tbl"), _key_text(*keys).alias("row_key"), F.explode(broken).alias("rule")
+    )
 
 
 def _duplicate_keys(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
@@ -50,7 +49,9 @@ def _unknown(df: DataFrame, table: str, keys: tuple[str, ...], ref: str, target:
     missing = df.where(F.col(ref).isNotNull()).join(
         target.select(ref).where(F.col(ref).isNotNull()), ref, "left_anti"
     )
-    return _violations(missing, table, keys, rule, F.lit(True))
+    return missing.select(
+        F.lit(table).alias("tbl"), _key_text(*keys).alias("row_key"), F.lit(rule).alias("rule")
+    )
 
 
 def store_validate(store: Store) -> DataFrame:
@@ -58,12 +59,12 @@ def store_validate(store: Store) -> DataFrame:
     p, c, pc = store.products, store.categories, store.product_categories
     o, ol, u = store.orders, store.order_lines, store.users
     parts = [
-        _nulls(p, "products", ("product_id",)),
-        _nulls(c, "categories", ("category_id",)),
-        _nulls(pc, "product_categories", ("product_id", "category_id")),
-        _nulls(o, "shop_orders", ("order_id",)),
-        _nulls(ol, "order_lines", ("order_id", "line_no")),
-        _nulls(u, "shop_users", ("user_id",)),
+        _row_rules(p, "products", ("product_id",), bad_price=F.col("price") < 0),
+        _row_rules(c, "categories", ("category_id",)),
+        _row_rules(pc, "product_categories", ("product_id", "category_id")),
+        _row_rules(o, "shop_orders", ("order_id",), bad_status=~F.col("status").isin(*STATUSES)),
+        _row_rules(ol, "order_lines", ("order_id", "line_no"), bad_quantity=F.col("quantity") < 1),
+        _row_rules(u, "shop_users", ("user_id",), bad_role=~F.col("role").isin(*ROLES)),
         _duplicate_keys(p, "products", ("product_id",)),
         _duplicate_keys(c, "categories", ("category_id",)),
         _duplicate_keys(o, "shop_orders", ("order_id",)),
@@ -78,10 +79,6 @@ def store_validate(store: Store) -> DataFrame:
                  "unknown category"),
         _unknown(ol, "order_lines", ("order_id", "line_no"), "product_id", p, "unknown product"),
         _unknown(ol, "order_lines", ("order_id", "line_no"), "order_id", o, "unknown order"),
-        _violations(o, "shop_orders", ("order_id",), "bad status", ~F.col("status").isin(*STATUSES)),
-        _violations(p, "products", ("product_id",), "bad price", F.col("price") < 0),
-        _violations(ol, "order_lines", ("order_id", "line_no"), "bad quantity", F.col("quantity") < 1),
-        _violations(u, "shop_users", ("user_id",), "bad role", ~F.col("role").isin(*ROLES)),
     ]
     return reduce(DataFrame.unionByName, parts).distinct()
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.schema import INPUT_SCHEMAS
+from cartwheel.session import materialize
 
 
 def input_stream(
@@ -42,9 +43,14 @@ def run_to_end(
     are committed and the keys seen, so running again after a stop resumes
     after the last committed batch.
     """
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        # A batch feeds several writes; each would read and deduplicate it again.
+        handle(materialize(batch), batch_id)
+
     query = (
         source.dropDuplicates([key])
-        .writeStream.foreachBatch(handle)
+        .writeStream.foreachBatch(once)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

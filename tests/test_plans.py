@@ -53,3 +53,12 @@ def test_status_filter_reaches_the_scan(spark):
     store = load_store(spark, data_dir("sf0.01"))
     text = plan_text(ords.orders_to_deliver(store))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,CREATED)]" in text
+
+
+def test_commands_read_the_orders_twice_at_most(spark):
+    """Once for the status the commands find and once for the new snapshot."""
+    root = data_dir("sf0.001")
+    snapshot, outcomes = lifecycle.apply_commands(
+        load_store(spark, root).orders, read_table(spark, root, "status_commands"))
+    scans = [plan_text(df).count("FileScan parquet [order_id") for df in (snapshot, outcomes)]
+    assert scans == [1, 0]

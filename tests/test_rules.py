@@ -158,6 +158,9 @@ def test_signups_and_deletions(spark, shop):
         "Email already exists.", "Email already exists."]
     assert rows(users.user_register(validated, shop.users), "user_id", "email") == [
         (5, "di@example.com")]
+    newest_gone = shop.users.where("user_id < 4")
+    assert rows(users.user_register(validated, newest_gone, last_id=4), "user_id", "email") == [
+        (5, "di@example.com")]
     deletions = frame(spark, "deletions", [(1, "bo@example.com"), (2, "BO@example.com")])
     remaining, outcomes = users.user_delete(shop.users, deletions)
     assert rows(outcomes) == [(1, 3, None), (2, None, "Unknown user.")]
