@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 import re
 from itertools import chain
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +52,7 @@ class PieceCodec:
             p.replace(MARK, " "): (weights[i], i) for i, p in enumerate(vocabulary.pieces) if p
         }
         self._begins = {p[:n] for p in self._pieces for n in range(len(p) + 1)}
-        self._states: dict[str, dict] = {}
+        self._states: dict[str, tuple] = {}
         self._bytes = vocabulary.bytes
         self._unknown = min(w for w, _ in self._pieces.values()) - UNKNOWN_PENALTY
         #: Whether every piece with a line feed starts with its only one, so texts can be cut there.
@@ -63,18 +62,20 @@ class PieceCodec:
         for value, i in enumerate(vocabulary.bytes):
             self._table[i] = bytes([value])
 
-    def _state(self, text: str) -> dict:
+    def _state(self, text: str) -> tuple[dict, str, tuple]:
         """State after ``text``, known by its longest ending that begins a piece.
 
-        A state leads to others by character, and under "" holds that ending
-        and the size, weight and id of every piece that may end here.
+        A state holds the states it leads to by character, that ending, and
+        the size, weight and id of every piece that may end here.
         """
         while text not in self._begins:
             text = text[1:]
         if text not in self._states:
             endings = ((len(text) - i, text[i:]) for i in range(len(text)))
             ends = [(n, *self._pieces[p]) for n, p in endings if p in self._pieces]
-            self._states[text] = {"": (text, (*ends, (1, self._unknown, -1)))}
+            if text[-1:] not in self._pieces:  # a character's own piece always beats its bytes
+                ends.append((1, self._unknown, -1))
+            self._states[text] = {}, text, tuple(ends)
         return self._states[text]
 
     def _search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,27 +84,32 @@ class PieceCodec:
         marked = [w if cut and w[:1] == "\n" else " " + w for w in words]
         found: list[list[int]] = [[]] * len(words)
         # By number of characters: the best score, its last piece, and the state.
-        best, last, states = [0.0], [(0, 0.0, -1)], [self._state("")]
+        size = max(map(len, marked), default=0) + 1
+        best, last, states = [0.0] * size, [(0, 0.0, -1)] * size, [self._state("")] * size
         before = ""
         for place in sorted(range(len(words)), key=marked.__getitem__):
             word = marked[place]
-            same = len(commonprefix((before, word)))
-            del best[same + 1:], last[same + 1:], states[same + 1:]
+            same = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                same += 1
             state = states[same]
-            for end, c in enumerate(word[same:], same + 1):
-                after = state.get(c)
+            end = same
+            for c in word[same:]:
+                end += 1
+                after = state[0].get(c)
                 if after is None:
-                    after = self._state(state[""][0] + c)
-                    if after[""][0]:  # the many characters without a piece are not remembered
-                        state[c] = after
-                state, top = after, -math.inf
-                for piece in state[""][1]:
+                    after = self._state(state[1] + c)
+                    if after[1]:  # the many characters without a piece are not remembered
+                        state[0][c] = after
+                states[end] = state = after
+                top = -math.inf
+                for piece in state[2]:
                     score = best[end - piece[0]] + piece[1]
                     if score > top:
                         top, step = score, piece
-                best.append(top)
-                last.append(step)
-                states.append(state)
+                best[end], last[end] = top, step
             ids, end = [], len(word)
             while end:
                 size, _, piece = last[end]
