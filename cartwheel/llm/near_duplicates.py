@@ -32,6 +32,10 @@ SKETCH_LONGS = 12
 #: Most differences of texts that are compared: first the likely pairs only,
 #: as each link found makes other pairs needless, then all that may be alike.
 LIKELY, POSSIBLE = 39, 50
+#: Longs of a text's parity sketch: a bit for each of 1024 classes of runs, set
+#: if the text has an odd number of runs in it. Texts differ in at least as many
+#: runs as their sketches do in bits, which rules out pairs without a doubt.
+PARITY_LONGS = 16
 #: Runs of texts that a task remembers while it compares pairs.
 REMEMBERED_RUNS = 2_000_000
 
@@ -88,10 +92,18 @@ def _weighted_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[first], value[first], np.diff(np.append(first, len(value)))
 
 
-@batched("bands array<long>, sketch array<long>")
+def parities(text_of: np.ndarray, value: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
+    """Parity sketch of ``n`` weighted sets given as (text, run hash, count), one row per text."""
+    bits = 64 * PARITY_LONGS
+    place = text_of * bits + (value % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(place[count % 2 == 1], minlength=n * bits) % 2 == 1
+    return np.packbits(odd.reshape(n, bits), axis=1).view(np.int64)
+
+
+@batched("bands array<long>, sketch array<long>, parity array<long>, runs long")
 def _signature(texts: pd.Series) -> pd.DataFrame:
-    """Band keys and bit sketch of each text; both null for a text without words."""
-    bands, sketches = [], []
+    """Band keys, sketches and number of runs of each text; the first are null for one without words."""
+    bands, sketches, parity, runs = [], [], [], []
     for _, held in chunks(texts):
         words = Words(held)
         text, value, count = _weighted_runs(words)
@@ -106,8 +118,12 @@ def _signature(texts: pd.Series) -> pd.DataFrame:
         some = words.counts > 0
         bands += [k if s else None for k, s in zip(key.view(np.int64), some)]
         sketches += [b if s else None for b, s in zip(bits.view(np.int64), some)]
+        parity += list(parities(text, value, count, len(held)))
+        runs.append(np.bincount(text, count, len(held)).astype(np.int64))
     return pd.DataFrame({"bands": pd.Series(bands, dtype=object),
-                         "sketch": pd.Series(sketches, dtype=object)})
+                         "sketch": pd.Series(sketches, dtype=object),
+                         "parity": pd.Series(parity, dtype=object),
+                         "runs": np.concatenate([np.zeros(0, np.int64), *runs])})
 
 
 def _runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -161,6 +177,16 @@ def _alike(a: str, b: str, most: int) -> Column:
     return differing <= most
 
 
+def _may_reach(min_similarity: float) -> Column:
+    """False only for pairs whose parity sketches prove a similarity under ``min_similarity``."""
+    differing = sum(
+        (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_LONGS)),
+        F.lit(0),
+    )
+    most = (1 - min_similarity) / (1 + min_similarity)
+    return differing <= (F.col("runs") + F.col("b_runs")) * most + 1e-6
+
+
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -206,8 +232,10 @@ def near_duplicate_groups(
     groups = connected_components(links)
 
     # Members of one band that are not in one group yet may still be alike.
+    known_runs = stored(reps.select(F.col("doc_id").alias("rep"), "parity", "runs"))
     for most in (LIKELY, POSSIBLE):
-        rest = _apart(members.join(hubs.select("band"), "band", "left_semi"), groups, most)
+        rest = _apart(members.join(hubs.select("band"), "band", "left_semi"), known_runs, groups,
+                      most, min_similarity)
         more = _verified(
             rest.join(links, ["a", "b"], "left_anti"),
             texts, min_similarity,
@@ -225,8 +253,14 @@ def near_duplicate_groups(
     )
 
 
-def _apart(members: DataFrame, groups: DataFrame, most: int) -> DataFrame:
-    """Pairs ``a, b`` in one band but in different groups whose sketches differ in at most ``most``."""
+def _apart(
+    members: DataFrame, known_runs: DataFrame, groups: DataFrame, most: int, min_similarity: float
+) -> DataFrame:
+    """Pairs ``a, b`` in one band but in different groups that may be alike.
+
+    Their sketches differ in at most ``most`` registers, and their parity
+    sketches leave a similarity of ``min_similarity`` possible.
+    """
     placed = stored(
         members.join(groups, F.col("rep") == F.col("node"), "left")
         .select("band", "rep", "sketch", F.coalesce("component", "rep").alias("component"))
@@ -235,13 +269,15 @@ def _apart(members: DataFrame, groups: DataFrame, most: int) -> DataFrame:
         placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high").select("band")
     )
-    split = stored(placed.join(mixed, "band", "left_semi"))
+    split = stored(placed.join(mixed, "band", "left_semi").join(known_runs, "rep"))
     other = split.select(F.col("band").alias("b_band"), F.col("rep").alias("b"),
-                         F.col("sketch").alias("b_sketch"), F.col("component").alias("b_component"))
+                         F.col("sketch").alias("b_sketch"), F.col("component").alias("b_component"),
+                         F.col("parity").alias("b_parity"), F.col("runs").alias("b_runs"))
     return split.join(
         other,
         (F.col("band") == F.col("b_band")) & (F.col("rep") > F.col("b"))
-        & (F.col("component") != F.col("b_component")) & _alike("sketch", "b_sketch", most),
+        & (F.col("component") != F.col("b_component")) & _alike("sketch", "b_sketch", most)
+        & _may_reach(min_similarity),
     ).select(F.col("rep").alias("a"), "b").distinct()
 
 
