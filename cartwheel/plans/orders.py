@@ -41,11 +41,12 @@ def orders_to_deliver(spark: SparkSession, root: str, out_dir: str | None = None
     """Courier queue: orders waiting for pick-up with the buyer's email.
 
     The queue is also written as the document ``{"orders": [...]}`` under
-    ``out_dir`` (a new run folder by default).
+    ``out_dir`` (a new run folder by default), in part files that follow each
+    other.
     """
     queue = ords.orders_to_deliver(load_store(spark, root))
     out_dir = out_dir or run_dir(spark, "orders_to_deliver")
-    reports.write_text_lines(reports.json_document(queue, "orders"), "document", out_dir)
+    reports.write_json_document(queue, "orders", out_dir)
     return queue
 
 

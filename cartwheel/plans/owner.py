@@ -30,8 +30,7 @@ def write_product_reports(statistics: DataFrame, out_dir: str) -> None:
     """Write the three product-statistics downloads under ``out_dir``."""
     reports.write_delimited_report(statistics, os.path.join(out_dir, "sold"), ["name", "sold"])
     reports.write_delimited_report(statistics, os.path.join(out_dir, "waiting"), ["name", "waiting"])
-    doc = reports.json_document(statistics, "statistics")
-    reports.write_text_lines(doc, "document", os.path.join(out_dir, "statistics_json"))
+    reports.write_json_document(statistics, "statistics", os.path.join(out_dir, "statistics_json"))
 
 
 def product_sold(spark: SparkSession, root: str) -> DataFrame:

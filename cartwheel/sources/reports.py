@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.functions.numbering import number_rows
+
 # CSV options that keep any text intact: RFC 4180 quoting with doubled quotes,
 # no trimming on either side, and records that may span lines. An empty
 # string is written quoted and must read back as itself, so null is spelled
@@ -58,8 +60,8 @@ def json_document(
     ``element`` defaults to a struct of all columns of ``df`` except ``by``.
     Elements are rendered to JSON in parallel where the rows lie; the group
     only joins finished strings. With no ``by`` the result is one row holding
-    every element, so use it for report-sized inputs; ``write_json_lines``
-    writes large results in parallel.
+    every element, so use it for report-sized inputs; ``write_json_document``
+    writes large ones in parallel.
     """
     by = list(by)
     if element is None:
@@ -73,6 +75,24 @@ def json_document(
     )
 
 
+def write_json_document(df: DataFrame, root: str, path: str) -> None:
+    """Write the rows of ``df`` as one document ``{root: [row, ...]}`` spread over part files.
+
+    The part files joined in the order of their names are the document: a
+    line that opens it, a line per row in the order of the rows' JSON text,
+    and a line that closes it. No task holds more than its share of the rows.
+    """
+    rendered = df.select(F.to_json(F.struct(*df.columns)).alias("element"))
+    elements = number_rows(rendered, ["element"], "place").select(
+        "place", F.concat(F.when(F.col("place") == 1, "").otherwise(","), "element").alias("line")
+    )
+    ends = df.sparkSession.createDataFrame(
+        [(0, "{" + json.dumps(root) + ":["), ((1 << 63) - 1, "]}")], "place BIGINT, line STRING"
+    )
+    ordered = elements.union(ends).repartitionByRange("place").sortWithinPartitions("place")
+    write_text_lines(ordered, "line", path)
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON object per row, in parallel part files."""
     df.write.mode("overwrite").json(path)

@@ -1,13 +1,16 @@
 """Sinks and sources: report round trips, documents, versioned tables, numbering."""
 
 import json
+import os
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from cartwheel.functions.numbering import number_rows
 from cartwheel.operators import statistics as stats
 from cartwheel.operators.store_checks import store_validate
+from cartwheel.plans import orders, owner
 from cartwheel.sources import reports
 from cartwheel.sources.tables import TableStore
 from tests.conftest import frame, rows
@@ -30,6 +33,34 @@ def test_json_documents_parse_back(spark, shop):
         ("Apple", 5, 1), ("Bread", 5, 0), ("Hammer", 0, 2), ("Pineapple", 0, 4)]
 
 
+def _joined_parts(path):
+    return "".join(p.read_text() for p in sorted(Path(path).glob("part-*")))
+
+
+def test_json_document_is_its_part_files_in_order(spark, scratch):
+    # Names made up for the test; one row is repeated.
+    found = [("b", 1), ("line\nbreak", 2), (None, 3), ("b", 1)] + [(f"n{i}", i) for i in range(200)]
+    df = spark.createDataFrame(found, "name string, sold bigint").repartition(5)
+    reports.write_json_document(df, "statistics", f"{scratch}/doc")
+    parsed = json.loads(_joined_parts(f"{scratch}/doc"))["statistics"]
+    as_text = lambda pairs: sorted(map(repr, pairs))
+    assert as_text((e.get("name"), e["sold"]) for e in parsed) == as_text(found)
+    reports.write_json_document(df.where("sold < 0"), "statistics", f"{scratch}/none")
+    assert json.loads(_joined_parts(f"{scratch}/none")) == {"statistics": []}
+
+
+def test_owner_and_courier_reports_hold_the_returned_rows(spark, scratch):
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    products = owner.product_statistics(spark, root, f"{scratch}/products")
+    parsed = json.loads(_joined_parts(f"{scratch}/products/statistics_json"))["statistics"]
+    assert sorted((e["name"], e["sold"], e["waiting"]) for e in parsed) == sorted(
+        (r["name"], r["sold"], r["waiting"]) for r in products.collect())
+    queue = orders.orders_to_deliver(spark, root, f"{scratch}/queue")
+    parsed = json.loads(_joined_parts(f"{scratch}/queue"))["orders"]
+    assert sorted(e["id"] for e in parsed) == sorted(
+        r["id"] for r in queue.collect())
+
+
 def test_table_versions_append_replace_and_retry(spark, scratch, shop):
     store = TableStore(spark, scratch)
     store.replace("products", shop.products, 1)
