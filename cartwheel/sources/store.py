@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.schema import SCHEMAS, STORE_SCHEMAS, Store
@@ -55,6 +55,24 @@ def load_store(spark: SparkSession, root: str) -> Store:
     )
 
 
+def from_source(
+    df: DataFrame, name: str, columns: dict[str, str] | None = None, line_key: str | None = None
+) -> DataFrame:
+    """Store table ``name`` from a source table whose columns have other names.
+
+    ``columns`` gives the source's name for each declared column that is called
+    something else there. A source of order lines without line numbers needs
+    ``line_key``, the column in whose order the lines of an order were added.
+    """
+    columns = columns or {}
+    if line_key is not None:
+        order = F.col(columns.get("order_id", "order_id"))
+        lines = Window.partitionBy(order).orderBy(line_key)
+        df = df.withColumn("line_no", F.row_number().over(lines))
+    fields = [f.name for f in SCHEMAS[name].fields]
+    return conform(df.select(*[F.col(columns.get(f, f)).alias(f) for f in fields]), name)
+
+
 def jdbc_scan(
     spark: SparkSession,
     url: str,
@@ -62,15 +80,18 @@ def jdbc_scan(
     name: str,
     num_partitions: int = 16,
     properties: dict[str, str] | None = None,
+    columns: dict[str, str] | None = None,
+    line_key: str | None = None,
 ) -> DataFrame:
     """Read a store table from the shop's SQL database in parallel key ranges.
 
     The key bounds come from one ``min``/``max`` query; Spark then issues
     ``num_partitions`` range queries on the table's key column instead of
     reading the table in a single task. ``name`` is the store table whose
-    schema and key apply.
+    schema and key apply; ``columns`` and ``line_key`` are those of
+    ``from_source``.
     """
-    key = TABLE_KEYS[name]
+    key = (columns or {}).get(TABLE_KEYS[name], TABLE_KEYS[name])
     props = dict(properties or {})
     bounds = (
         spark.read.format("jdbc")
@@ -86,9 +107,7 @@ def jdbc_scan(
             upperBound=str(int(bounds[1]) + 1),
             numPartitions=str(num_partitions),
         )
-    df = reader.load()
-    renamed = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
-    return conform(renamed, name)
+    return from_source(reader.load(), name, columns, line_key)
 
 
 def jdbc_append(

@@ -12,6 +12,7 @@ from cartwheel.operators import statistics as stats
 from cartwheel.operators.store_checks import store_validate
 from cartwheel.plans import orders, owner
 from cartwheel.sources import reports
+from cartwheel.sources.store import from_source
 from cartwheel.sources.tables import TableStore
 from tests.conftest import frame, rows
 
@@ -61,6 +62,17 @@ def test_owner_and_courier_reports_hold_the_returned_rows(spark, scratch):
         r["id"] for r in queue.collect())
 
 
+def test_source_columns_take_the_declared_names(spark):
+    lines = spark.createDataFrame(
+        [(9, 1, 5, 2), (4, 1, 6, 1), (7, 2, 5, 3)], "key int, orderKey int, item int, quantity int")
+    found = from_source(
+        lines, "order_lines", {"order_id": "orderKey", "product_id": "item"}, line_key="key")
+    assert rows(found) == [(1, 1, 6, 1), (1, 2, 5, 2), (2, 1, 5, 3)]
+    products = spark.createDataFrame([(1, "Tea", 2.5)], "ID int, NAME string, Price double")
+    found = from_source(products, "products", {"product_id": "id"})
+    assert found.columns == ["product_id", "name", "price"] and found.count() == 1
+
+
 def test_table_versions_append_replace_and_retry(spark, scratch, shop):
     store = TableStore(spark, scratch)
     store.replace("products", shop.products, 1)
