@@ -91,21 +91,24 @@ def mix_sources(
     weights: tuple[int, ...] = WEIGHTS,
     share: float = 1.0,
     max_passes: int = MAX_PASSES,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """How often each row of ``docs`` goes into a mix of ``share`` times all words.
 
     Returns one row per row of ``docs``: ``doc_id, size, source_size, target,
-    passes, taken``, where ``taken`` is ``passes * size`` words. A source
+    passes, taken``, where ``taken`` is ``passes * size`` words, and the columns
+    of ``docs`` named in ``keep``, such as a key of its rows. A source
     misses its target by about one document at most. The same rows give the
     same mix again. A null text has no words and is never taken; a null
-    source is a source of its own; rows that are equal in id and size are
-    taken alike; an empty table gives an empty mix.
+    source is a source of its own; rows that share an id, or have none, are
+    taken each for itself; an empty table gives an empty mix.
     """
     spark = docs.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sized = stored(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                    word_count(F.col(text)).alias("size"))
+                    word_count(F.col(text)).alias("size"), F.xxhash64(text).alias("digest"),
+                    *[F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep)])
         .withColumn("turn", F.xxhash64("doc_id", "size"))
     )
     totals = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
@@ -119,7 +122,7 @@ def mix_sources(
         .join(targets.select("queue", "source_size", "target"), "queue")
         .withColumn("part", F.pmod(F.shiftright("turn", 20), F.lit(parts)))
     )
-    queued = stored(_running(queued, ["queue"], "part", ["turn", "doc_id"], "size"))
+    queued = stored(_running(queued, ["queue"], "part", ["turn", "doc_id", "digest"], "size"))
 
     def finish(passes_before: int) -> Column:
         words = F.col("upto") + F.lit(passes_before) * F.col("source_size")
@@ -144,6 +147,7 @@ def mix_sources(
     return queued.withColumn("passes", passes).select(
         "doc_id", "size", "source_size", "target", "passes",
         (F.col("passes") * F.col("size")).alias("taken"),
+        *[F.col(f"keep_{i}").alias(c) for i, c in enumerate(keep)],
     )
 
 

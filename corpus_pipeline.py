@@ -36,9 +36,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights."""
-    passes = stored(mix_sources(docs).where("passes > 0").select(
-        F.col("doc_id").alias("__id"), F.sequence(F.lit(1), F.col("passes")).alias("__passes")))
-    return docs.join(passes, F.col("doc_id") == F.col("__id")).withColumn(
+    # Ids may be missing or repeated, so rows get a key, which is stored to stay the same.
+    keyed = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
+    passes = stored(mix_sources(keyed, keep=("__row",)).where("passes > 0").select(
+        "__row", F.sequence(F.lit(1), F.col("passes")).alias("__passes")))
+    return keyed.join(passes, "__row").withColumn(
         "__pass", F.explode("__passes")).select(docs.columns)
 
 
