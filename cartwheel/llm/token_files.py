@@ -64,7 +64,6 @@ class ByteLevelEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._known = WordIds(self._encode)
 
     def _whole(self, text: str) -> np.ndarray:
