@@ -29,9 +29,9 @@ REGISTERS = BANDS * ROWS
 #: Four bits of each of the first 192 registers, as 12 longs. Texts at the
 #: similarity limit differ in 36 of them on average, with a deviation of 5.4.
 SKETCH_LONGS = 12
-#: Most differences of texts that are compared: first the likely pairs only,
-#: as each link found makes other pairs needless, then all that may be alike.
-LIKELY, POSSIBLE = 39, 50
+#: Most differences of likely pairs. They are compared before the others, as
+#: each link found makes other pairs needless.
+LIKELY = 39
 #: Longs of a text's parity sketch: a bit for each of 1024 classes of runs, set
 #: if the text has an odd number of runs in it. Texts differ in at least as many
 #: runs as their sketches do in bits, which rules out pairs without a doubt.
@@ -211,6 +211,7 @@ def near_duplicate_groups(
     members = stored(
         reps.select(F.explode("bands").alias("band"), F.col("doc_id").alias("rep"), "sketch")
     )
+    known_runs = stored(reps.select(F.col("doc_id").alias("rep"), "parity", "runs"))
     # A text that others were copied from shares bands with more texts than
     # its copies do, and is the best one to compare them with.
     shared = stored(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
@@ -221,21 +222,20 @@ def near_duplicate_groups(
         .groupBy("band").agg(F.max(F.struct("fame", (-F.col("rep")).alias("id"))).alias("top"))
         .select("band", (-F.col("top.id")).alias("hub"))
     )
-    sketches = stored(reps.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("hub_sketch")))
+    hub_runs = known_runs.withColumnsRenamed({"rep": "hub", "parity": "b_parity", "runs": "b_runs"})
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     pairs = (
-        members.join(hubs, "band").where("rep <> hub").select("rep", "hub", "sketch").distinct()
-        .join(sketches, "hub").where(_alike("sketch", "hub_sketch", POSSIBLE))
+        members.join(hubs, "band").where("rep <> hub").select("rep", "hub").distinct()
+        .join(known_runs, "rep").join(hub_runs, "hub").where(_may_reach(min_similarity))
         .select(F.col("rep").alias("a"), F.col("hub").alias("b"))
     )
     links = _verified(pairs, texts, min_similarity)
     groups = connected_components(links)
 
     # Members of one band that are not in one group yet may still be alike.
-    known_runs = stored(reps.select(F.col("doc_id").alias("rep"), "parity", "runs"))
-    for most in (LIKELY, POSSIBLE):
+    for likely in (True, False):
         rest = _apart(members.join(hubs.select("band"), "band", "left_semi"), known_runs, groups,
-                      most, min_similarity)
+                      likely, min_similarity)
         more = _verified(
             rest.join(links, ["a", "b"], "left_anti"),
             texts, min_similarity,
@@ -254,13 +254,14 @@ def near_duplicate_groups(
 
 
 def _apart(
-    members: DataFrame, known_runs: DataFrame, groups: DataFrame, most: int, min_similarity: float
+    members: DataFrame, known_runs: DataFrame, groups: DataFrame, likely: bool, min_similarity: float
 ) -> DataFrame:
     """Pairs ``a, b`` in one band but in different groups that may be alike.
 
-    Their sketches differ in at most ``most`` registers, and their parity
-    sketches leave a similarity of ``min_similarity`` possible.
+    These are the pairs whose parity sketches leave a similarity of
+    ``min_similarity`` possible: the ``likely`` ones by their sketches, or the others.
     """
+    alike = _alike("sketch", "b_sketch", LIKELY)
     placed = stored(
         members.join(groups, F.col("rep") == F.col("node"), "left")
         .select("band", "rep", "sketch", F.coalesce("component", "rep").alias("component"))
@@ -276,7 +277,7 @@ def _apart(
     return split.join(
         other,
         (F.col("band") == F.col("b_band")) & (F.col("rep") > F.col("b"))
-        & (F.col("component") != F.col("b_component")) & _alike("sketch", "b_sketch", most)
+        & (F.col("component") != F.col("b_component")) & (alike if likely else ~alike)
         & _may_reach(min_similarity),
     ).select(F.col("rep").alias("a"), "b").distinct()
 
