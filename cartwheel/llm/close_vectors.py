@@ -42,6 +42,12 @@ def _starts(size: int) -> list[int]:
     return [min(size, math.ceil(size / BLOCKS) * b) for b in range(BLOCKS + 1)]
 
 
+def _part(size: int, min_cosine: float) -> float:
+    """Squared distance that linked vectors of ``size`` coordinates keep to in at least one block."""
+    filled = sum(s < size for s in _starts(size)[:-1])
+    return (2 - 2 * min_cosine) / filled
+
+
 @batched("binary")
 def _packed(vectors: pd.Series) -> pd.Series:
     """A vector's components as bytes; null where it can't have a direction."""
@@ -53,18 +59,20 @@ def _packed(vectors: pd.Series) -> pd.Series:
     return pd.Series(packed, dtype=object)
 
 
-def _slab_finder(width: float):
+def _slab_finder(min_cosine: float):
     @batched("array<int>")
     def slabs(vectors: pd.Series) -> pd.Series:
         """Per block, the number of the range that the block's first coordinate is in."""
-        found = pd.Series([None] * len(vectors), dtype=object)
-        for size, same in vectors.groupby(vectors.str.len()):
+        found: list = [None] * len(vectors)
+        for size, same in vectors.reset_index(drop=True).groupby(vectors.str.len().to_numpy()):
             rows = _unit(np.frombuffer(b"".join(same), np.float64).reshape(len(same), -1))
+            # Two vectors at the limit differ by at most this much in some block.
+            width = math.sqrt(_part(size // 8, min_cosine)) + _SLACK
             firsts = [s for s in _starts(size // 8)[:-1] if s < size // 8]
             slab = np.floor(rows @ _rotation(size // 8)[:, firsts] / width).astype(np.int32)
             for i, s in zip(same.index, slab):
                 found[i] = s
-        return found
+        return pd.Series(found, dtype=object)
 
     return slabs
 
@@ -94,12 +102,11 @@ def _tile_finder(pieces: dict[tuple[int, int, int], int]):
 
 
 def _tile_joiner(min_cosine: float):
-    budget = (2 - 2 * min_cosine) / BLOCKS + _SLACK
-
     def join(tile: pd.DataFrame) -> pd.DataFrame:
         """Links of one tile that belong to its block: per vector their number and a smallest id."""
         size, block, _, kind, i, j = tile["tile"].iloc[0].split(" ")
         size, block = int(size), int(block)
+        budget = _part(size, min_cosine) + _SLACK
         left = (tile["side"] == "L").to_numpy()
         ids = tile["vec_id"].to_numpy()
         rows = _unit(np.frombuffer(b"".join(tile["vector"]), np.float64).reshape(len(tile), -1))
@@ -165,13 +172,11 @@ def link_vectors(
         F.col(vec_id).cast("long").alias("vec_id"),
         _packed(F.transform(F.col(embedding), lambda x: x.cast("double"))).alias("vector"),
     )
-    # Two vectors at the limit differ by at most this much in some block.
-    width = math.sqrt((2 - 2 * min_cosine) / BLOCKS) + _SLACK
     placed = stored(
         rows.where("vec_id IS NOT NULL AND vector IS NOT NULL")
         .groupBy("vec_id").agg(F.min("vector").alias("vector"))
         .withColumn("size", (F.octet_length("vector") / 8).cast("int"))
-        .withColumn("slabs", _slab_finder(width)("vector"))
+        .withColumn("slabs", _slab_finder(min_cosine)("vector"))
     )
     # A unit vector's coordinates are in -1 to 1, so there are few slabs of each size.
     counts = placed.select("size", F.posexplode("slabs").alias("block", "slab")).groupBy(
