@@ -13,6 +13,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm.alignment import align_tokens
 from cartwheel.llm.close_vectors import link_vectors
 from cartwheel.llm.line_dedup import drop_common_lines
 from cartwheel.llm.merkle import FIELDS, fold, merkle_manifest, path_digest, row_digest
@@ -116,3 +117,9 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
         "folded_root", fold(F.col("seen"), F.col("path"))
     ).select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
              "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer stand for each other in every document."""
+    return align_tokens(_documents(spark, root), tokenizer_file("byte_bpe_50k.json"),
+                        tokenizer_file("piece_bpe_32k.model"))
