@@ -21,6 +21,7 @@ from cartwheel.llm.mixing import mix_sources
 from cartwheel.llm.near_duplicates import near_duplicate_groups
 from cartwheel.llm.piece_counts import count_pieces
 from cartwheel.llm.quality_rules import judge_documents
+from cartwheel.llm.repeats import remove_repeats
 from cartwheel.llm.sentence_pieces import decode_texts, encode_texts
 from cartwheel.llm.sharding import shard_documents
 from cartwheel.llm.token_files import read_token_files, write_token_files
@@ -123,3 +124,9 @@ def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece tokenizer stand for each other in every document."""
     return align_tokens(_documents(spark, root), tokenizer_file("byte_bpe_50k.json"),
                         tokenizer_file("piece_bpe_32k.model"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes each document loses because 400 of them in a row occur elsewhere, and a digest of the rest."""
+    return remove_repeats(_documents(spark, root)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
