@@ -10,7 +10,7 @@ from cartwheel.operators import statistics as stats
 from cartwheel.session import materialize, run_dir
 from cartwheel.sources import reports
 from cartwheel.sources.store import load_store, read_table
-from cartwheel.sources.tables import TableStore
+from cartwheel.sources.tables import Change, TableStore
 
 
 # Read-side views -----------------------------------------------------------
@@ -134,29 +134,25 @@ def order_create_lines(spark: SparkSession, root: str) -> DataFrame:
     return intake.new_order_lines(_created(spark, root))
 
 
-def take_orders(store: TableStore, requests: DataFrame, version: int | None = None) -> DataFrame:
-    """Validate ``requests``, append new orders and lines to ``store``; return outcomes."""
-    version = version or store.next_version()
+def take_orders(change: Change, requests: DataFrame) -> DataFrame:
+    """Validate ``requests``, append new orders and lines to the store; return outcomes."""
     # Validated requests feed the orders, the lines and the outcomes: keep them.
-    validated = intake.order_validate(requests, store.read("products", upto=version))
-    validated = materialize(validated)
-    orders = store.read("shop_orders", upto=version)
-    created = intake.order_create(validated, orders)
-    outcomes = intake.intake_outcomes(validated, created)
-    store.append_together(
-        {"shop_orders": intake.new_orders(created), "order_lines": intake.new_order_lines(created)},
-        version,
-    )
-    return outcomes
+    validated = materialize(intake.order_validate(requests, change.read("products")))
+    created = intake.order_create(validated, change.read("shop_orders"))
+    change.append("shop_orders", intake.new_orders(created))
+    change.append("order_lines", intake.new_order_lines(created))
+    return intake.intake_outcomes(validated, created)
 
 
-def order_intake(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Turn a batch of raw order requests into orders and lines; one outcome per seq."""
-    out_dir = out_dir or run_dir(spark, "order_intake")
-    store = TableStore(spark, out_dir, initial=root)
-    outcomes = take_orders(store, read_table(spark, root, "order_requests"))
-    outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
-    return spark.read.parquet(f"{out_dir}/outcomes")
+def order_intake(
+    spark: SparkSession, root: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Turn a batch of raw order requests into orders and lines; one outcome per seq.
+
+    See ``TableStore.run`` for ``run_id``.
+    """
+    store = TableStore(spark, out_dir or run_dir(spark, "order_intake"), initial=root)
+    return store.run(lambda change: take_orders(change, read_table(spark, root, "order_requests")), run_id)
 
 
 # Status commands -------------------------------------------------------------
@@ -185,28 +181,23 @@ def delivery_durations(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.delivery_durations(*_commands(spark, root))
 
 
-def apply_status_commands(
-    store: TableStore, commands: DataFrame, version: int | None = None
-) -> DataFrame:
-    """Apply ``commands`` to the store's orders; write a new snapshot, return outcomes.
-
-    With ``version`` the orders are read as they were before that version, so
-    re-running the same version gives the same snapshot and outcomes.
-    """
-    version = version or store.next_version()
-    orders = store.read("shop_orders", upto=version)
-    snapshot, outcomes = lifecycle.apply_commands(orders, commands)
-    store.replace("shop_orders", snapshot, version)
+def apply_status_commands(change: Change, commands: DataFrame) -> DataFrame:
+    """Apply ``commands`` to the store's orders; write a new snapshot, return outcomes."""
+    snapshot, outcomes = lifecycle.apply_commands(change.read("shop_orders"), commands)
+    change.replace("shop_orders", snapshot)
     return outcomes
 
 
-def order_status_update(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Apply a day's status commands: new orders snapshot plus one outcome per seq."""
-    out_dir = out_dir or run_dir(spark, "order_status_update")
-    store = TableStore(spark, out_dir, initial=root)
-    outcomes = apply_status_commands(store, read_table(spark, root, "status_commands"))
-    outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
-    return spark.read.parquet(f"{out_dir}/outcomes")
+def order_status_update(
+    spark: SparkSession, root: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Apply a day's status commands: new orders snapshot plus one outcome per seq.
+
+    See ``TableStore.run`` for ``run_id``.
+    """
+    store = TableStore(spark, out_dir or run_dir(spark, "order_status_update"), initial=root)
+    return store.run(
+        lambda change: apply_status_commands(change, read_table(spark, root, "status_commands")), run_id)
 
 
 # Replays: a day's requests, then its commands -------------------------------
@@ -215,8 +206,9 @@ def replay_day(spark: SparkSession, root: str, out_dir: str | None = None) -> Ta
     """Apply the order requests, then the status commands, to the store under ``root``."""
     out_dir = out_dir or run_dir(spark, "replay")
     store = TableStore(spark, out_dir, initial=root)
-    take_orders(store, read_table(spark, root, "order_requests"))
-    apply_status_commands(store, read_table(spark, root, "status_commands"))
+    with store.change() as change:
+        take_orders(change, read_table(spark, root, "order_requests"))
+        apply_status_commands(change, read_table(spark, root, "status_commands"))
     return store
 
 

@@ -19,7 +19,7 @@ from cartwheel.plans.orders import apply_status_commands, take_orders
 from cartwheel.schema import DELIVER, PICK_UP
 from cartwheel.session import run_dir
 from cartwheel.sources.store import load_store
-from cartwheel.sources.tables import TableStore
+from cartwheel.sources.tables import Change, TableStore
 from cartwheel.streaming.runner import input_stream, run_to_end
 
 
@@ -34,11 +34,11 @@ def _command_stream(spark, root, out_dir, source, job, on_applied=None) -> Table
     source = source if source is not None else input_stream(spark, root, "status_commands")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        outcomes = apply_status_commands(store, batch, version)
-        if on_applied is not None:
-            on_applied(store, outcomes, version)
-        store.append("outcomes", outcomes, version)
+        with store.change(batch_id + 1) as change:
+            outcomes = apply_status_commands(change, batch)
+            if on_applied is not None:
+                on_applied(change, outcomes)
+            change.append("outcomes", outcomes)
 
     run_to_end(source, handle, f"{out_dir}/checkpoint", "seq")
     return store
@@ -69,12 +69,12 @@ def delivery_queue_stream(
     picked up, without rescanning all orders.
     """
 
-    def update_queue(store: TableStore, outcomes: DataFrame, version: int) -> None:
-        queue = store.read_any("queue", upto=version)
+    def update_queue(change: Change, outcomes: DataFrame) -> None:
+        queue = change.read_any("queue")
         if queue is None:
             queue = ords.orders_to_deliver(load_store(spark, root))
         picked = _succeeded(outcomes, PICK_UP).withColumnRenamed("order_id", "id")
-        store.replace("queue", queue.join(picked, "id", "left_anti"), version)
+        change.replace("queue", queue.join(picked, "id", "left_anti"))
 
     store = _command_stream(spark, root, out_dir, source, "delivery_queue_stream", update_queue)
     queue = store.read_any("queue")
@@ -92,8 +92,8 @@ def product_statistics_stream(
     """
     base = load_store(spark, root)
 
-    def update_statistics(store: TableStore, outcomes: DataFrame, version: int) -> None:
-        current = store.read_any("statistics", upto=version)
+    def update_statistics(change: Change, outcomes: DataFrame) -> None:
+        current = change.read_any("statistics")
         if current is None:
             current = units_per_product(base)
         delivered = _succeeded(outcomes, DELIVER)
@@ -107,7 +107,7 @@ def product_statistics_stream(
             (F.col("sold") + F.coalesce(F.col("moved"), F.lit(0))).alias("sold"),
             (F.col("waiting") - F.coalesce(F.col("moved"), F.lit(0))).alias("waiting"),
         )
-        store.replace("statistics", updated, version)
+        change.replace("statistics", updated)
 
     store = _command_stream(
         spark, root, out_dir, source, "product_statistics_stream", update_statistics
@@ -128,8 +128,8 @@ def order_intake_stream(
     source = source if source is not None else input_stream(spark, root, "order_requests")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        store.append("outcomes", take_orders(store, batch, version), version)
+        with store.change(batch_id + 1) as change:
+            change.append("outcomes", take_orders(change, batch))
 
     run_to_end(source, handle, f"{out_dir}/checkpoint", "seq")
     return _outcomes(store, "seq BIGINT, order_id BIGINT, error STRING")
@@ -143,8 +143,8 @@ def signup_stream(
     source = source if source is not None else input_stream(spark, root, "signups")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        store.append("outcomes", register_users(store, batch, version), version)
+        with store.change(batch_id + 1) as change:
+            change.append("outcomes", register_users(change, batch))
 
     run_to_end(source, handle, f"{out_dir}/checkpoint", "seq")
     return _outcomes(store, "seq BIGINT, user_id BIGINT, error STRING")
@@ -158,8 +158,8 @@ def catalog_import_stream(
     source = source if source is not None else input_stream(spark, root, "catalog_uploads")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        store.append("outcomes", import_in_order(store, batch, version), version)
+        with store.change(batch_id + 1) as change:
+            change.append("outcomes", import_in_order(change, batch))
 
     run_to_end(source, handle, f"{out_dir}/checkpoint", "upload_id")
     return _outcomes(

@@ -3,7 +3,8 @@
 import pytest
 
 from cartwheel.operators import intake, lifecycle, users
-from cartwheel.plans import catalog, orders, store
+from cartwheel.plans import accounts, catalog, nightly, orders, store
+from cartwheel.sources.store import read_table
 from cartwheel.sources.tables import TableStore
 from tests.conftest import data_dir, frame, ts
 
@@ -11,6 +12,15 @@ JOBS = [
     (catalog.catalog_import, ("products", "categories", "product_categories")),
     (orders.order_intake, ("shop_orders", "order_lines")),
 ]
+ALL_TABLES = ("products", "categories", "product_categories", "shop_users", "shop_orders", "order_lines")
+REPEATABLE = [
+    *JOBS,
+    (catalog.catalog_import_sequential, JOBS[0][1]),
+    (orders.order_status_update, ("shop_orders",)),
+    (accounts.user_signup, ("shop_users",)),
+    (accounts.user_deletion, ("shop_users",)),
+    (accounts.user_accounts_update, ("shop_users",)),
+]
 
 
 def contents(spark, folder, root, tables):
@@ -40,6 +50,100 @@ def test_stopped_job_leaves_no_trace(spark, tmp_path, monkeypatch, job, tables):
         assert contents(spark, str(tmp_path / stop_at), root, tables) == want
 
 
+def outcomes(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("job, tables", REPEATABLE)
+def test_job_started_again_after_its_commit_changes_nothing(spark, tmp_path, job, tables):
+    """As if the job was stopped between its commit and its return."""
+    root, folder = data_dir("sf0.001"), str(tmp_path)
+    first = outcomes(job(spark, root, out_dir=folder, run_id="monday"))
+    want = contents(spark, folder, root, tables)
+    assert outcomes(job(spark, root, out_dir=folder, run_id="monday")) == first
+    assert contents(spark, folder, root, tables) == want
+    assert TableStore(spark, folder).next_version() == 2
+
+
+def test_nightly_update_can_be_stopped_at_every_write(spark, tmp_path, monkeypatch):
+    root = data_dir("sf0.001")
+    before = contents(spark, str(tmp_path / "none"), root, ALL_TABLES)
+    first = outcomes(nightly.nightly_store_update(spark, root, str(tmp_path / "whole"), "monday"))
+    want = contents(spark, str(tmp_path / "whole"), root, ALL_TABLES)
+    assert all(want[t] != before[t] for t in ALL_TABLES)
+    folder, write, left = str(tmp_path / "stopped"), TableStore._write, [0]
+
+    def failing(self, *args):
+        if not left[0]:
+            raise OSError("stopped")
+        left[0] -= 1
+        return write(self, *args)
+
+    monkeypatch.setattr(TableStore, "_write", failing)
+    for writes in range(8):
+        left[0] = writes
+        with pytest.raises(OSError):
+            nightly.nightly_store_update(spark, root, folder, "monday")
+        assert TableStore(spark, folder, initial=root).next_version() == 1
+    left[0] = -1
+    for _ in range(2):
+        assert outcomes(nightly.nightly_store_update(spark, root, folder, "monday")) == first
+        assert contents(spark, folder, root, ALL_TABLES) == want
+
+
+def test_nightly_update_equals_its_jobs_in_a_row(spark, tmp_path):
+    """Each job alone, on tables that the one before left."""
+    root, folder = data_dir("sf0.001"), str(tmp_path / "night")
+    got = {}
+    for name, seq, made, error in outcomes(nightly.nightly_store_update(spark, root, folder)):
+        got.setdefault(name, {})[seq] = (made, error)
+    assert all(len(v) == read_table(spark, root, t).select(
+        "upload_id" if t == "catalog_uploads" else "seq").distinct().count() for t, v in got.items())
+
+    step = str(tmp_path / "steps")
+    for name in nightly.INPUTS + ALL_TABLES:
+        read_table(spark, root, name).write.parquet(f"{step}/0/{name}")
+
+    def then(n, job, out):
+        found = job(spark, f"{step}/{n}", out_dir=out).collect()
+        held = TableStore(spark, out, initial=f"{step}/{n}")
+        for name in ALL_TABLES:
+            held.read(name).write.parquet(f"{step}/{n + 1}/{name}")
+        for name in nightly.INPUTS:
+            read_table(spark, root, name).write.parquet(f"{step}/{n + 1}/{name}")
+        return found
+
+    files = then(0, catalog.catalog_import, str(tmp_path / "a"))
+    assert got["catalog_uploads"] == {r.upload_id: (None, r.error) for r in files}
+    then(1, accounts.user_accounts_update, str(tmp_path / "b"))
+    taken = then(2, orders.order_intake, str(tmp_path / "c"))
+    assert got["order_requests"] == {r.seq: (r.order_id, r.error) for r in taken}
+    moved = then(3, orders.order_status_update, str(tmp_path / "d"))
+    assert got["status_commands"] == {r.seq: (None if r.error else r.order_id, r.error) for r in moved}
+    assert contents(spark, folder, root, ALL_TABLES) == contents(
+        spark, str(tmp_path / "none"), f"{step}/4", ALL_TABLES)
+
+
+def test_accounts_update_gives_no_old_id_and_frees_emails(spark, tmp_path):
+    """Users and requests made up for the test."""
+    person = ("A", "B")
+    frames = {
+        "shop_users": [(7, *person, "old@example.com", 2), (3, *person, "stays@example.com", 2)],
+        "shop_orders": [(1, 9, "CREATED", ts(1), "gone@example.com")],
+        "order_requests": [(1, 12, "gone@example.com", ts(1), None)],
+        "deletions": [(1, "OLD@example.com"), (2, "old@example.com")],
+        "signups": [(5, *person, "old@example.com", "made-up-pass", 1), (6, *person, "Stays@example.com", "made-up-pass", 2)],
+    }
+    for name, rows in frames.items():
+        frame(spark, name, rows).write.parquet(str(tmp_path / "in" / name))
+    found = accounts.user_accounts_update(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert outcomes(found) == [(13, *person, "old@example.com", 1), (3, *person, "stays@example.com", 2)]
+    told = TableStore(spark, str(tmp_path / "out")).read_any("outcomes")
+    assert outcomes(told.select("input", "seq", "user_id", "error")) == [
+        ("deletions", 1, 7, None), ("deletions", 2, None, "Unknown user."),
+        ("signups", 5, 13, None), ("signups", 6, None, "Email already exists.")]
+
+
 def test_repeated_append_adds_nothing(spark, tmp_path):
     root = data_dir("sf0.001")
     first = sorted(map(tuple, store.table_append(spark, root, str(tmp_path)).collect()))

@@ -108,11 +108,16 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"), initial=root)
     requests = read_table(spark, root, "order_requests")
     commands = read_table(spark, root, "status_commands")
-    first_intake = sorted(orders.take_orders(store, requests, 1).collect())
-    first_status = sorted(orders.apply_status_commands(store, commands, 2).collect())
+
+    def applied(job, rows, version):
+        with store.change(version) as change:
+            return sorted(job(change, rows).collect())
+
+    first_intake = applied(orders.take_orders, requests, 1)
+    first_status = applied(orders.apply_status_commands, commands, 2)
     snapshot = sorted(store.read("shop_orders").collect())
     lines = store.read("order_lines").count()
-    assert sorted(orders.take_orders(store, requests, 1).collect()) == first_intake
-    assert sorted(orders.apply_status_commands(store, commands, 2).collect()) == first_status
+    assert applied(orders.take_orders, requests, 1) == first_intake
+    assert applied(orders.apply_status_commands, commands, 2) == first_status
     assert sorted(store.read("shop_orders").collect()) == snapshot
     assert store.read("order_lines").count() == lines
