@@ -1,26 +1,11 @@
-"""First-failing-rule validation: the first condition that holds names the error."""
+"""Messages of validation rules."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_error(rules: Sequence[tuple[Column, Column | str]]) -> Column:
-    """``CASE WHEN fails_1 THEN message_1 WHEN fails_2 ... END``; null when all pass.
-
-    A rule whose condition is null does not fire.
-    """
-    expr = None
-    for fails, message in rules:
-        msg = F.lit(message) if isinstance(message, str) else message
-        cond = F.coalesce(fails, F.lit(False))
-        expr = F.when(cond, msg) if expr is None else expr.when(cond, msg)
-    return expr if expr is not None else F.lit(None).cast("string")
-
-
 def numbered(template: str, n: Column) -> Column:
     """A message with ``{}`` replaced by the zero-based number ``n``."""
     head, tail = template.split("{}")

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.schema import CREATED, Store
 
-HTTP_DATE = "EEE, dd MMM yyyy HH:mm:ss 'GMT'"
-
 
 def line_totals(store: Store, lines: DataFrame | None = None) -> DataFrame:
     """(order_id, price) summed over the order's lines at current prices."""
@@ -88,30 +86,6 @@ def order_history(store: Store, user_id: int | None = None) -> DataFrame:
     )
 
 
-def order_history_documents(history: DataFrame) -> DataFrame:
-    """(user_id, document): ``{"orders": [...]}`` per buyer, orders by order_id.
-
-    Each order is rendered to JSON where it lies; grouping per buyer then only
-    orders and joins finished strings, so a buyer with a large share of all
-    orders costs one task string concatenation, not the rendering too.
-    """
-    element = F.to_json(
-        F.struct(
-            F.col("order_id"),
-            F.col("products"),
-            F.col("price"),
-            F.col("status"),
-            F.date_format(F.col("timestamp"), HTTP_DATE).alias("timestamp"),
-        )
-    )
-    rendered = history.select("user_id", F.struct("order_id", element.alias("json")).alias("o"))
-    docs = rendered.groupBy("user_id").agg(F.array_sort(F.collect_list("o")).alias("orders"))
-    body = F.array_join(F.transform("orders", lambda o: o["json"]), ",")
-    return docs.select(
-        "user_id", F.concat(F.lit('{"orders":['), body, F.lit("]}")).alias("document")
-    )
-
-
 def orders_to_deliver(store: Store) -> DataFrame:
     """(id, email) of orders whose status is exactly CREATED."""
     return store.orders.where(F.col("status") == F.lit(CREATED)).select(

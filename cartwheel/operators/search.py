@@ -4,23 +4,32 @@ Both halves of an answer are projections of one relation: the product-category
 links whose product name is LIKE '%name%' and whose category name is LIKE
 '%category%' (case ignored, ``%`` and ``_`` kept as wildcards, no escape).
 
-A table of searches is answered with a gram index instead of testing every
-search against every name: each term is reduced to the rarest 1-3 character
-gram of its longest literal piece, candidates are found by an equi-join on
-that gram, and the exact LIKE test runs only on the candidates. Grams shared
-by most names (and the empty gram of a term without literal text) are salted
-so no single task receives all of their rows.
+What customers search for is measured over a whole table of searches. A gram
+index finds the names that match a term instead of testing every term against
+every name: each term is reduced to the rarest 1-3 character gram of its
+longest literal piece, candidates are found by an equi-join on that gram, and
+the exact LIKE test runs only on them. Grams shared by most names (and the
+empty gram of a term without literal text) are salted so no single task
+receives all of their rows.
+
+A product carries its categories as bits, and so does a category term those it
+matches. Products that match a name term are at once counted per set of
+categories, so a pair of terms is answered from a few counts and bit masks,
+never from a list of matches.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.partitioning import distinct_on
+from cartwheel.functions.numbering import number_rows
 from cartwheel.functions.text import matches_term, search_pattern
 from cartwheel.operators.orders import product_category_lists
 from cartwheel.schema import Store
+from cartwheel.session import materialize
 
 GRAM = 3
 SALTS = 16
@@ -88,149 +97,112 @@ def _text_grams(text: Column) -> Column:
     return F.array_distinct(grams)
 
 
-def _term_test(term: Column, prefix: str = "") -> list[Column]:
-    """Per-term pieces of the LIKE test, computed once on the (small) term side."""
-    t = F.coalesce(term, F.lit(""))
-    wildcards = F.length(F.regexp_replace(t, "[^%_]", ""))
-    mode = F.when(wildcards == 0, 0).when(wildcards == F.length(t), 1).otherwise(2)
-    return [
-        mode.alias(prefix + "mode"),
-        F.lower(t).alias(prefix + "needle"),
-        F.length(F.regexp_replace(t, "[^_]", "")).alias(prefix + "min_len"),
-        search_pattern(t).alias(prefix + "pattern"),
-    ]
-
-
-def _passes(text: Column, prefix: str = "") -> Column:
-    """The LIKE test of a row carrying its term's ``_term_test`` pieces."""
+def _passes(text: Column, term: Column) -> Column:
+    """lower(text) LIKE '%term%', with a plain substring or length test where that will do."""
     lowered = F.lower(text)
     return (
-        F.when(F.col(prefix + "mode") == 0, F.contains(lowered, F.col(prefix + "needle")))
-        .when(F.col(prefix + "mode") == 1, F.length(text) >= F.col(prefix + "min_len"))
-        .otherwise(F.like(lowered, F.col(prefix + "pattern"), F.lit("\\")))
+        F.when(F.col("mode") == 0, F.contains(lowered, term))
+        .when(F.col("mode") == 1, F.length(text) >= F.length(term) - F.length(F.replace(term, F.lit("_"))))
+        .otherwise(F.like(lowered, F.col("pattern"), F.lit("\\")))
     )
 
 
-def _test_columns(prefix: str) -> list[str]:
-    return [prefix + c for c in ("mode", "needle", "min_len", "pattern")]
-
-
-def match_terms(terms: DataFrame, items: DataFrame, payload: tuple[str, ...] = ()) -> DataFrame:
-    """(key, item_id, text, *payload) for every term and item with lower(text) LIKE '%term%'.
+def match_terms(terms: DataFrame, items: DataFrame) -> DataFrame:
+    """(term, *carried) for every term and item with lower(text) LIKE '%term%'.
 
-    ``terms`` has (key, term, *payload); ``items`` has (item_id, text). The
-    index rows carry the text, so candidates are tested without a join back
-    to the items.
+    ``terms`` has distinct lower-cased ``term``s. ``items`` has ``text`` and the
+    columns to carry, which the index holds too, so candidates are tested
+    without a join back to the items.
     """
-    term_grams = terms.select(
-        "key", "term", *payload, F.explode(_term_grams(F.col("term"))).alias("gram")
-    )
-    wanted = term_grams.select("gram").distinct()
-    index = items.select(
-        "item_id", "text", F.explode(_text_grams(F.col("text"))).alias("gram")
-    ).join(wanted, "gram", "left_semi")
+    carried = [c for c in items.columns if c != "text"]
+    term_grams = terms.select("term", F.explode(_term_grams(F.col("term"))).alias("gram"))
+    index = items.select("text", *carried, F.explode(_text_grams(F.col("text"))).alias("gram")).join(
+        term_grams.select("gram").distinct(), "gram", "left_semi")
     freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
+    wildcards = F.length(F.regexp_replace("term", "[^%_]", ""))
     choice = (
         term_grams.join(freq, "gram", "left")
-        .groupBy("key", "term", *payload)
+        .groupBy("term")
         .agg(F.min_by("gram", F.coalesce(F.col("freq"), F.lit(0))).alias("gram"))
-        .select("key", "gram", *payload, *_term_test(F.col("term")))
+        .select("term", "gram", search_pattern(F.col("term")).alias("pattern"),
+                F.when(wildcards == 0, 0).when(wildcards == F.length("term"), 1).otherwise(2).alias("mode"),
+                F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     )
-    salted_index = index.withColumn("salt", F.pmod(F.xxhash64("item_id"), F.lit(SALTS)))
-    salted_choice = choice.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    candidates = salted_choice.join(salted_index, ["gram", "salt"], "inner")
-    return candidates.where(_passes(F.col("text"))).select("key", "item_id", "text", *payload)
+    salted_index = index.withColumn("salt", F.pmod(F.xxhash64("text", *carried), F.lit(SALTS)))
+    candidates = choice.join(salted_index, ["gram", "salt"], "inner")
+    return candidates.where(_passes(F.col("text"), F.col("term"))).select("term", *carried)
 
 
-def _has_literal(term: Column) -> Column:
-    return F.length(F.regexp_replace(F.coalesce(term, F.lit("")), "[%_]", "")) > 0
+def _bits(rows: DataFrame, key: str, words: int) -> DataFrame:
+    """(key, bits): the set of each key's ``bit`` numbers, 64 to a word."""
+    word, value = F.floor(F.col("bit") / 64), F.expr("shiftleft(1L, CAST(bit % 64 AS INT))")
+    return rows.groupBy(key).agg(F.array(*[
+        F.coalesce(F.bit_or(F.when(word == w, value)), F.lit(0).cast("long")) for w in range(words)
+    ]).alias("bits"))
 
 
-def search_batch(requests: DataFrame, store: Store) -> DataFrame:
-    """(seq, kind, item_id, item_name) answering a whole table of searches.
+def search_demand(requests: DataFrame, store: Store) -> DataFrame:
+    """(name_term, category_term, searches, products, categories) per distinct pair of terms.
 
-    Each search is driven from the side whose term has literal text (the name
-    side when both do): that side is matched through the gram index, and the
-    other side's term is tested on the joined links directly, its test
-    pieces travelling with the candidate rows.
+    Terms are lower-cased and a null one is ''. ``products`` and ``categories``
+    are the numbers of distinct ones that the search finds, 0 for unmet
+    searches. Categories are a small dimension: their number fixes the width
+    of the bit sets.
     """
-    req = distinct_on(requests, "seq").select("seq", "name", "category")
-    by_category = ~_has_literal(F.col("name")) & _has_literal(F.col("category"))
-    products = store.products.select("product_id", "name")
-    categories = store.categories.select("category_id", "category_name")
-    links = store.product_categories.select("product_id", "category_id")
-    other = _test_columns("o_")
-
-    name_side = req.where(~by_category).select(
-        F.col("seq").alias("key"), F.col("name").alias("term"), *_term_test(F.col("category"), "o_")
-    )
-    from_names = (
-        match_terms(
-            name_side,
-            products.select(F.col("product_id").alias("item_id"), F.col("name").alias("text")),
-            tuple(other),
-        )
-        .select(
-            F.col("key").alias("seq"), F.col("item_id").alias("product_id"),
-            F.col("text").alias("name"), *other,
-        )
-        .join(links, "product_id", "inner")
-        .join(categories, "category_id", "inner")
-        .where(_passes(F.col("category_name"), "o_"))
-        .select("seq", "product_id", "name", "category_id", "category_name")
+    pairs = materialize(
+        requests.select(*[
+            F.lower(F.coalesce(F.col(c), F.lit(""))).alias(f"{c}_term") for c in ("name", "category")])
+        .groupBy("name_term", "category_term").agg(F.count(F.lit(1)).alias("searches")))
+    numbered = number_rows(store.categories.select("category_id", "category_name"), ["category_id"], "bit", -1)
+    words = store.categories.count() // 64 + 1
+
+    offered = _bits(
+        match_terms(pairs.select(F.col("category_term").alias("term")).distinct(),
+                    numbered.select(F.col("category_name").alias("text"), "bit")), "term", words)
+    held = _bits(store.product_categories.join(numbered.select("category_id", "bit"), "category_id"),
+                 "product_id", words)
+    stocked = (
+        match_terms(pairs.select(F.col("name_term").alias("term")).distinct(),
+                    store.products.join(held, "product_id").select(F.col("name").alias("text"), "product_id", "bits"))
+        .groupBy("term", "bits").agg(F.count(F.lit(1)).alias("n"))
+        # A term that many searches share meets its pairs in as many tasks.
+        .withColumn("salt", F.pmod(F.xxhash64("bits"), F.lit(SALTS)))
     )
-
-    cat_side = req.where(by_category).select(
-        F.col("seq").alias("key"), F.col("category").alias("term"), *_term_test(F.col("name"), "o_")
+    asked = (
+        pairs.join(offered.withColumnsRenamed({"term": "category_term", "bits": "wanted"}), "category_term")
+        .select("name_term", "category_term", "wanted", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     )
-    from_categories = (
-        match_terms(
-            cat_side,
-            categories.select(
-                F.col("category_id").alias("item_id"), F.col("category_name").alias("text")
-            ),
-            tuple(other),
-        )
-        .select(
-            F.col("key").alias("seq"), F.col("item_id").alias("category_id"),
-            F.col("text").alias("category_name"), *other,
-        )
-        .join(links, "category_id", "inner")
-        .join(products, "product_id", "inner")
-        .where(_passes(F.col("name"), "o_"))
-        .select("seq", "product_id", "name", "category_id", "category_name")
+    both = [F.col("bits")[w].bitwiseAND(F.col("wanted")[w]) for w in range(words)]
+    found = (
+        asked.join(stocked.withColumnRenamed("term", "name_term"), ["name_term", "salt"])
+        .where(reduce(Column.__or__, [b != 0 for b in both]))
+        .groupBy("name_term", "category_term")
+        .agg(F.sum("n").alias("products"),
+             reduce(Column.__add__, [F.bit_count(F.bit_or(b)) for b in both]).cast("long").alias("categories"))
     )
-
-    hits = from_names.unionByName(from_categories)
-    found_categories = hits.select(
-        "seq", F.lit("category").alias("kind"), F.col("category_id").alias("item_id"),
-        F.col("category_name").alias("item_name"),
-    ).distinct()
-    found_products = hits.select(
-        "seq", F.lit("product").alias("kind"), F.col("product_id").alias("item_id"),
-        F.col("name").alias("item_name"),
-    ).distinct()
-    return found_categories.unionByName(found_products)
+    return pairs.join(found, ["name_term", "category_term"], "left").select(
+        "name_term", "category_term", "searches",
+        F.coalesce("products", F.lit(0)).cast("long").alias("products"),
+        F.coalesce("categories", F.lit(0)).cast("long").alias("categories"))
 
 
-SEARCH_BATCH_SQL = """
+SEARCH_DEMAND_SQL = """
 WITH r AS (
-    SELECT DISTINCT seq,
-           '%' || lower(COALESCE(name, '')) || '%' AS np,
-           '%' || lower(COALESCE(category, '')) || '%' AS cp
-    FROM search_requests
+    SELECT lower(COALESCE(name, '')) AS name_term, lower(COALESCE(category, '')) AS category_term,
+           COUNT(*) AS searches
+    FROM search_requests GROUP BY 1, 2
 ), hits AS (
-    SELECT r.seq, pc.product_id, pc.category_id
+    SELECT r.name_term, r.category_term, pc.product_id, pc.category_id
     FROM r, product_categories pc
     JOIN products p ON p.product_id = pc.product_id
     JOIN categories c ON c.category_id = pc.category_id
-    WHERE lower(p.name) LIKE r.np AND lower(c.category_name) LIKE r.cp
+    WHERE lower(p.name) LIKE '%' || r.name_term || '%'
+      AND lower(c.category_name) LIKE '%' || r.category_term || '%'
 )
-SELECT DISTINCT h.seq, 'category' AS kind, c.category_id AS item_id, c.category_name AS item_name
-FROM hits h JOIN categories c ON c.category_id = h.category_id
-UNION ALL
-SELECT DISTINCT h.seq, 'product' AS kind, p.product_id AS item_id, p.name AS item_name
-FROM hits h JOIN products p ON p.product_id = h.product_id
+SELECT r.name_term, r.category_term, ANY_VALUE(r.searches) AS searches,
+       COUNT(DISTINCT h.product_id) AS products, COUNT(DISTINCT h.category_id) AS categories
+FROM r LEFT JOIN hits h ON h.name_term = r.name_term AND h.category_term = r.category_term
+GROUP BY 1, 2
 """
 
 # Expected-result SQL for the category half with both terms empty (every linked

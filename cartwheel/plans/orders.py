@@ -25,18 +25,6 @@ def order_history(spark: SparkSession, root: str, user_id: int | None = None) ->
     return ords.order_history(load_store(spark, root), user_id)
 
 
-def order_history_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """One JSON document ``{"orders": [...]}`` per buyer, written as JSON lines.
-
-    The documents go to ``out_dir`` (a new run folder by default) and are
-    returned as read back from there.
-    """
-    out_dir = out_dir or run_dir(spark, "order_history_export")
-    docs = ords.order_history_documents(ords.order_history(load_store(spark, root)))
-    reports.write_json_lines(docs, out_dir)
-    return spark.read.schema("user_id BIGINT, document STRING").json(out_dir)
-
-
 def orders_to_deliver(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Courier queue: orders waiting for pick-up with the buyer's email.
 

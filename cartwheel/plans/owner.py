@@ -76,11 +76,6 @@ def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     return stats.category_revenue(load_store(spark, root))
 
 
-def json_report(spark: SparkSession, root: str) -> DataFrame:
-    """The product statistics as one JSON document ``{"statistics": [...]}``."""
-    return reports.json_document(stats.product_statistics(load_store(spark, root)), "statistics")
-
-
 def delimited_report_roundtrip(
     spark: SparkSession, root: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import search as srch
-from cartwheel.session import run_dir
 from cartwheel.sources.store import load_store, read_table
 
 
@@ -23,13 +22,6 @@ def search_products(
     return srch.search_products(load_store(spark, root), name, category)
 
 
-def search_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Answers to every row of the search requests table.
-
-    The answers are written under ``out_dir`` (a new run folder by default),
-    one row per (seq, kind, item), and returned as read back from there.
-    """
-    out_dir = out_dir or run_dir(spark, "search_batch")
-    answers = srch.search_batch(read_table(spark, root, "search_requests"), load_store(spark, root))
-    answers.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+def search_demand(spark: SparkSession, root: str) -> DataFrame:
+    """What customers search for, how often, and how much the catalog offers them."""
+    return srch.search_demand(read_table(spark, root, "search_requests"), load_store(spark, root))

@@ -52,29 +52,6 @@ def read_delimited_report(
     )
 
 
-def json_document(
-    df: DataFrame, root: str, element: F.Column | None = None, by: Sequence[str] = ()
-) -> DataFrame:
-    """Render rows as documents ``{root: [element, ...]}``, one per ``by`` group.
-
-    ``element`` defaults to a struct of all columns of ``df`` except ``by``.
-    Elements are rendered to JSON in parallel where the rows lie; the group
-    only joins finished strings. With no ``by`` the result is one row holding
-    every element, so use it for report-sized inputs; ``write_json_document``
-    writes large ones in parallel.
-    """
-    by = list(by)
-    if element is None:
-        element = F.struct(*[F.col(c) for c in df.columns if c not in by])
-    rendered = df.select(*by, F.to_json(element).alias("__json"))
-    grouped = rendered.groupBy(*by) if by else rendered.groupBy()
-    docs = grouped.agg(F.collect_list("__json").alias("__parts"))
-    head = F.lit("{" + json.dumps(root) + ":[")
-    return docs.select(
-        *by, F.concat(head, F.array_join("__parts", ","), F.lit("]}")).alias("document")
-    )
-
-
 def write_json_document(df: DataFrame, root: str, path: str) -> None:
     """Write the rows of ``df`` as one document ``{root: [row, ...]}`` spread over part files.
 
@@ -93,11 +70,6 @@ def write_json_document(df: DataFrame, root: str, path: str) -> None:
     write_text_lines(ordered, "line", path)
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write one JSON object per row, in parallel part files."""
-    df.write.mode("overwrite").json(path)
-
-
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one string column as plain text, one value per line."""
     df.select(F.col(column).cast("string")).write.mode("overwrite").text(path)

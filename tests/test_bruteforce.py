@@ -137,31 +137,6 @@ def test_order_history_matches_model(spark):
         for r in history.collect()
     }
     assert got == want
-    docs = ords.order_history_documents(history).collect()
-    per_user = defaultdict(list)
-    for o, v in sorted(want.items()):
-        per_user[v[0]].append(o)
-    assert len(docs) == len(per_user)
-    for d in docs[:50]:
-        parsed = json.loads(d["document"])
-        assert [e["order_id"] for e in parsed["orders"]] == per_user[d["user_id"]]
-        first = parsed["orders"][0]
-        assert first["timestamp"].endswith(" GMT") and len(first["products"]) == len(
-            want[first["order_id"]][1])
-
-
-def test_json_report_parses_back_to_statistics(spark):
-    import json
-
-    from cartwheel.operators import statistics as stats
-    from cartwheel.sources import reports
-    from cartwheel.sources.store import load_store
-
-    store = load_store(spark, data_dir("odd"))
-    doc = reports.json_document(stats.product_statistics(store), "statistics").collect()
-    parsed = json.loads(doc[0]["document"])
-    got = sorted((e["name"], e["sold"], e["waiting"]) for e in parsed["statistics"])
-    assert got == sorted(tuple(r) for r in stats.product_statistics(store).collect())
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

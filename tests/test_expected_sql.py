@@ -59,9 +59,9 @@ INPUT_CASES = {
         lambda s, r: lifecycle.delivery_durations(s.orders, r("status_commands")),
         lifecycle.DELIVERY_DURATIONS_SQL,
     ),
-    "search_batch": (
-        lambda s, r: search.search_batch(r("search_requests"), s),
-        search.SEARCH_BATCH_SQL,
+    "search_demand": (
+        lambda s, r: search.search_demand(r("search_requests"), s),
+        search.SEARCH_DEMAND_SQL,
     ),
     "courier_workload": (
         lambda s, r: lifecycle.courier_workload(s.orders, r("status_commands")),

@@ -21,13 +21,12 @@ def builders():
         "category_revenue": lambda s, r: statistics.category_revenue(s),
         "order_totals": lambda s, r: ords.order_totals(s),
         "order_history": lambda s, r: ords.order_history(s),
-        "order_history_documents": lambda s, r: ords.order_history_documents(ords.order_history(s)),
         "search_products": lambda s, r: search.search_products(s, "a_e", "o"),
         "top_products": lambda s, r: analytics.top_products_per_category(s),
         "daily_volume": lambda s, r: analytics.daily_order_volume(s),
         "store_validate": lambda s, r: store_validate(s),
         "lifecycle": lambda s, r: lifecycle.order_lifecycle(s.orders, r("status_commands")),
-        "search_batch": lambda s, r: search.search_batch(r("search_requests"), s),
+        "search_demand": lambda s, r: search.search_demand(r("search_requests"), s),
     }
 
 

@@ -188,16 +188,29 @@ def test_search(spark, shop):
     assert search.search_categories(shop, "apple", "tools").count() == 0
 
 
-def test_search_batch_equals_single_searches(spark, shop):
-    terms = [(1, "apple", None), (2, None, "fruit"), (3, "a_e", ""), (4, "apple", "tools"),
-             (5, "", ""), (6, "%", "o"), (7, "\\", None)]
-    requests = frame(spark, "search_requests", terms)
-    got = rows(search.search_batch(requests, shop), "seq", "kind", "item_name")
-    want = []
-    for seq, name, category in terms:
-        want += [(seq, "category", r[0]) for r in rows(search.search_categories(shop, name, category))]
-        want += [(seq, "product", r[0]) for r in rows(search.search_products(shop, name, category), "name")]
-    assert got == sorted(want)
+def test_search_demand_counts_what_single_searches_find(spark, shop):
+    terms = [(1, "apple", None), (2, None, "fruit"), (3, "a_e", ""), (4, "Apple", "tools"), (5, "", ""),
+             (6, "%", "o"), (7, "\\", None), (8, "APPLE", ""), (9, "_____%", "_"), (10, " apple", None)]
+    found = search.search_demand(frame(spark, "search_requests", terms), shop)
+    want = {}
+    for _, name, category in terms:
+        key = (name or "").lower(), (category or "").lower()
+        want[key] = [
+            want.get(key, [0])[0] + 1, search.search_products(shop, name, category).count(),
+            search.search_categories(shop, name, category).count()]
+    assert rows(found) == sorted((*key, *counts) for key, counts in want.items())
+    assert want["apple", ""][0] == 2 and want["apple", "tools"][1:] == [0, 0]
+
+
+def test_search_demand_with_more_categories_than_one_word_of_bits(spark, shop):
+    many = [(i, f"c{i}") for i in range(1, 200)]
+    links = [(1 + i % 6, i) for i in range(1, 200)] + [(1, 1)]
+    wide = shop.replace(categories=frame(spark, "categories", many),
+                        product_categories=frame(spark, "product_categories", links))
+    found = search.search_demand(frame(spark, "search_requests", [(1, "apple", "1"), (2, "", "c19")]), wide)
+    matching = [i for i in range(1, 200) if "1" in str(i)]
+    apples = [i for i in matching if i % 6 in (0, 3)]
+    assert rows(found) == [("", "c19", 1, 6, 11), ("apple", "1", 1, 2, len(apples) + 1)]  # one more by the extra link
 
 
 def test_upload_report_counts_per_file_name(spark, shop):

@@ -26,14 +26,6 @@ def test_delimited_report_keeps_awkward_names(spark, scratch):
     assert rows(back) == rows(df)
 
 
-def test_json_documents_parse_back(spark, shop):
-    doc = reports.json_document(stats.product_statistics(shop), "statistics").collect()
-    assert len(doc) == 1
-    parsed = json.loads(doc[0]["document"])
-    assert sorted((e["name"], e["sold"], e["waiting"]) for e in parsed["statistics"]) == [
-        ("Apple", 5, 1), ("Bread", 5, 0), ("Hammer", 0, 2), ("Pineapple", 0, 4)]
-
-
 def _joined_parts(path):
     return "".join(p.read_text() for p in sorted(Path(path).glob("part-*")))
 
