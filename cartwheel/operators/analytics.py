@@ -199,3 +199,39 @@ WITH s AS (
 SELECT s.product_id, CAST(s.sold AS DOUBLE) / t.total AS share
 FROM s, t WHERE s.sold >= 0.01 * t.total
 """
+
+
+def sales_cube(store: Store) -> DataFrame:
+    """(month, category_id, status, units, orders) with every subtotal; null means all.
+
+    A line counts in full in each category of its product, but once where no
+    category is named, so those levels are summed apart. Lines are first added
+    up per order (and category), which leaves orders to count and not to tell
+    apart again on every level.
+    """
+    dated = store.orders.select("order_id", F.trunc("created_at", "month").alias("month"), "status")
+    lines = store.order_lines.select("order_id", "product_id", "quantity")
+    per_order = lines.groupBy("order_id").agg(F.sum("quantity").alias("units")).join(dated, "order_id")
+    per_category = (
+        lines.join(store.product_categories, "product_id")
+        .groupBy("order_id", "category_id").agg(F.sum("quantity").alias("units")).join(dated, "order_id")
+    )
+    month, category, status = F.col("month"), F.col("category_id"), F.col("status")
+    totals = [F.sum("units").alias("units"), F.count(F.lit(1)).alias("orders")]
+    everything = per_order.cube(month, status).agg(*totals).withColumn("category_id", F.lit(None).cast("long"))
+    levels = [[category, month, status], [category, month], [category, status], [category]]
+    by_category = per_category.groupingSets(levels, category, month, status).agg(*totals)
+    return by_category.unionByName(everything).select("month", "category_id", "status", "units", "orders")
+
+
+SALES_CUBE_SQL = """
+WITH l AS (
+    SELECT CAST(date_trunc('month', o.created_at) AS DATE) AS month, o.status, o.order_id, l.product_id, l.quantity
+    FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id
+)
+SELECT month, category_id, status, SUM(quantity) AS units, COUNT(DISTINCT order_id) AS orders
+FROM l JOIN product_categories pc ON pc.product_id = l.product_id
+GROUP BY GROUPING SETS ((category_id, month, status), (category_id, month), (category_id, status), (category_id))
+UNION ALL
+SELECT month, NULL, status, SUM(quantity), COUNT(DISTINCT order_id) FROM l GROUP BY CUBE (month, status)
+"""

@@ -90,6 +90,11 @@ def user_order_summary(spark: SparkSession, root: str) -> DataFrame:
     return analytics.user_order_summary(load_store(spark, root))
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Units and orders by month, category and status, with every subtotal."""
+    return analytics.sales_cube(load_store(spark, root))
+
+
 # Order intake ----------------------------------------------------------------
 
 def _validated(spark: SparkSession, root: str) -> DataFrame:

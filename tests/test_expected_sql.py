@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartwheel.operators import analytics, intake, lifecycle, search, users
+from cartwheel.operators import analytics, buyers, intake, lifecycle, search, users
 from cartwheel.operators import orders as ords
 from cartwheel.operators import statistics as stats
 from cartwheel.operators import store_checks
@@ -63,6 +63,12 @@ INPUT_CASES = {
         lambda s, r: search.search_demand(r("search_requests"), s),
         search.SEARCH_DEMAND_SQL,
     ),
+    "sales_cube": (lambda s, r: analytics.sales_cube(s), analytics.SALES_CUBE_SQL),
+    "buyer_retention": (lambda s, r: buyers.buyer_retention(s.orders), buyers.BUYER_RETENTION_SQL),
+    "buyer_sessions": (
+        lambda s, r: buyers.buyer_sessions(intake.order_validate(r("order_requests"), s.products)),
+        buyers.BUYER_SESSIONS_SQL,
+    ),
     "courier_workload": (
         lambda s, r: lifecycle.courier_workload(s.orders, r("status_commands")),
         lifecycle.COURIER_WORKLOAD_SQL,

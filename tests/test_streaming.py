@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import lifecycle, orders as ords, statistics as stats
@@ -9,7 +10,8 @@ from cartwheel.plans import accounts, catalog, orders
 from cartwheel.sources.store import load_store, read_table
 from cartwheel.streaming import jobs
 from cartwheel.streaming.runner import input_stream
-from tests.conftest import data_dir
+from tests.conftest import data_dir, frame, ts
+from tests.oracle import assert_same
 
 
 def split_input(spark, root, name, key, folder, cuts):
@@ -121,3 +123,34 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert applied(orders.apply_status_commands, commands, 2) == first_status
     assert sorted(store.read("shop_orders").collect()) == snapshot
     assert store.read("order_lines").count() == lines
+
+
+@pytest.mark.parametrize("name, job, sql", [
+    ("order_requests", jobs.order_traffic_stream, jobs.ORDER_TRAFFIC_SQL),
+    ("status_commands", jobs.overdue_deliveries_stream, jobs.OVERDUE_DELIVERIES_SQL),
+])
+def test_streams_in_batches_equal_their_sql(spark, tmp_path, name, job, sql):
+    root, got = stream_in_two_runs(spark, tmp_path, name, "seq", [0, 1500, 3000, 4500, 10**12], job)
+    assert_same(got, root, sql)
+
+
+def test_an_order_is_overdue_until_a_confirmation_sent_in_time_arrives(spark, shop, tmp_path):
+    """Commands made up for the test, one file each."""
+    for name, table in (("shop_orders", shop.orders), ("order_lines", shop.order_lines)):
+        table.write.parquet(str(tmp_path / "in" / name))
+    for name in ("products", "categories", "product_categories", "users"):
+        held = "shop_users" if name == "users" else name
+        getattr(shop, name).write.parquet(str(tmp_path / "in" / held))
+    inbox = tmp_path / "inbox" / "status_commands"
+    log = [
+        (1, "pick_up", ts(5), '{"id": 3}'),
+        (2, "deliver", ts(6, 11), '{"id": 99}'),  # fails, but tells the time
+        (3, "deliver", ts(6, 9), '{"id": 3}'),
+    ]
+    seen = []
+    for row in log:
+        frame(spark, "status_commands", [row]).coalesce(1).write.mode("append").parquet(str(inbox))
+        found = jobs.overdue_deliveries_stream(
+            spark, str(tmp_path / "in"), str(tmp_path / "out"), input_stream(spark, str(tmp_path / "inbox"), "status_commands"))
+        seen.append([tuple(r) for r in found.collect()])
+    assert seen == [[], [(3, "bo@example.com", ts(5), None)], []]
