@@ -8,7 +8,6 @@ Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
-import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from cartwheel.llm.alignment import align_tokens
 from cartwheel.llm.close_vectors import link_vectors
 from cartwheel.llm.line_dedup import drop_common_lines
-from cartwheel.llm.merkle import FIELDS, fold, merkle_manifest, path_digest, row_digest
 from cartwheel.llm.mixing import mix_sources
 from cartwheel.llm.near_duplicates import near_duplicate_groups
 from cartwheel.llm.piece_counts import count_pieces
@@ -105,21 +103,6 @@ def shared_lines(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("text", 256).alias("kept_sha256"))
 
 
-def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Hash tree over all documents, and which rows it catches when a fifth of them is altered.
-
-    The altered rows have the capital letters A-Z of their text in lower case.
-    """
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    fields = [F.when(altered, lower).otherwise(F.col("text")) if f == "text" else F.col(f) for f in FIELDS]
-    docs = _documents(spark, root).withColumn("seen", row_digest(*fields))
-    return merkle_manifest(docs, keep=("seen",)).withColumn(
-        "folded_root", fold(F.col("seen"), F.col("path"))
-    ).select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
-             "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
-
-
 def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece tokenizer stand for each other in every document."""
     return align_tokens(_documents(spark, root), tokenizer_file("byte_bpe_50k.json"),
