@@ -31,7 +31,7 @@ from cartwheel.llm.tables import stored
 from cartwheel.llm.vocabulary import MARK
 
 #: Bytes of text in a part, which bounds a task's memory; a longer text is a part of its own.
-PART_BYTES = 6 << 20
+PART_BYTES = 2 << 20
 #: Words that the tokenizers get at once.
 GROUP = 64
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
