@@ -208,22 +208,25 @@ def near_duplicate_groups(
     with_words = signed.where("bands IS NOT NULL AND doc_id IS NOT NULL")
     classes = stored(with_words.groupBy("digest").agg(F.min("doc_id").alias("rep")))
     reps = with_words.join(classes.select("rep"), F.col("doc_id") == F.col("rep"), "left_semi")
-    members = stored(
-        reps.select(F.explode("bands").alias("band"), F.col("doc_id").alias("rep"), "sketch")
-    )
-    known_runs = stored(reps.select(F.col("doc_id").alias("rep"), "parity", "runs"))
+    bands = stored(reps.select(F.explode("bands").alias("band"), F.col("doc_id").alias("rep")))
+    known_runs = stored(reps.select(F.col("doc_id").alias("rep"), "sketch", "parity", "runs"))
+    # Only texts that share a band can be alike, so the others go no further.
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(bands.join(shared, "band"))
     # A text that others were copied from shares bands with more texts than
     # its copies do, and is the best one to compare them with.
-    shared = stored(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    known = members.join(shared, "band")
-    fame = stored(known.groupBy("rep").agg(F.sum("n").alias("fame")))
+    fame = stored(members.groupBy("rep").agg(F.sum("n").alias("fame")))
     hubs = stored(
-        known.join(fame, "rep")
+        members.join(fame, "rep")
         .groupBy("band").agg(F.max(F.struct("fame", (-F.col("rep")).alias("id"))).alias("top"))
         .select("band", (-F.col("top.id")).alias("hub"))
     )
-    hub_runs = known_runs.withColumnsRenamed({"rep": "hub", "parity": "b_parity", "runs": "b_runs"})
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    hub_runs = known_runs.drop("sketch").withColumnsRenamed({"rep": "hub", "parity": "b_parity", "runs": "b_runs"})
+    # The plan is the same at every size: texts are dealt by id once, and only those compared stay.
+    texts = stored(
+        docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+        .join(fame.hint("merge"), F.col("id") == F.col("rep"), "left_semi")
+    )
     pairs = (
         members.join(hubs, "band").where("rep <> hub").select("rep", "hub").distinct()
         .join(known_runs, "rep").join(hub_runs, "hub").where(_may_reach(min_similarity))
@@ -234,8 +237,7 @@ def near_duplicate_groups(
 
     # Members of one band that are not in one group yet may still be alike.
     for likely in (True, False):
-        rest = _apart(members.join(hubs.select("band"), "band", "left_semi"), known_runs, groups,
-                      likely, min_similarity)
+        rest = _apart(members, known_runs, groups, likely, min_similarity)
         more = _verified(
             rest.join(links, ["a", "b"], "left_anti"),
             texts, min_similarity,
@@ -264,7 +266,7 @@ def _apart(
     alike = _alike("sketch", "b_sketch", LIKELY)
     placed = stored(
         members.join(groups, F.col("rep") == F.col("node"), "left")
-        .select("band", "rep", "sketch", F.coalesce("component", "rep").alias("component"))
+        .select("band", "rep", F.coalesce("component", "rep").alias("component"))
     )
     mixed = stored(
         placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
