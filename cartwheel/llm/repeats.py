@@ -205,7 +205,9 @@ def _compared(mixed: DataFrame, rows: DataFrame, length: int) -> DataFrame:
     """Stretches ``row, at, strings`` of repeated strings in runs that share cores but differ."""
     kinds = stored(mixed.groupBy("core", "whole").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "at", "strings", "before")).alias("one")))
-    copied = mixed.join(kinds.where("copies > 1").select("core", "whole"), ["core", "whole"], "left_semi")
+    # Thousands of copies may hold the same run; a merge join lets Spark split them.
+    copied = mixed.join(
+        kinds.where("copies > 1").select("core", "whole").hint("merge"), ["core", "whole"], "left_semi")
     arrays = kinds.groupBy("core").agg(F.ceil(F.count(F.lit(1)) / ARRAY_RUNS).cast("int").alias("arrays"))
     wanted = kinds.join(arrays, "core").select(
         "core", "copies", "arrays", F.pmod("whole", "arrays").cast("int").alias("array"), "one.*")
