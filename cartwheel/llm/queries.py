@@ -20,7 +20,7 @@ from cartwheel.llm.near_duplicates import near_duplicate_groups
 from cartwheel.llm.piece_counts import count_pieces
 from cartwheel.llm.quality_rules import judge_documents
 from cartwheel.llm.repeats import remove_repeats
-from cartwheel.llm.sentence_pieces import decode_texts, encode_texts
+from cartwheel.llm.sentence_pieces import encode_texts
 from cartwheel.llm.sharding import shard_documents
 from cartwheel.llm.token_files import read_token_files, write_token_files
 from cartwheel.llm.web_text import extract_text
@@ -81,11 +81,8 @@ def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to the text they came from."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    docs = _documents(spark, root)
-    encoded = encode_texts(docs, model).withColumn("n_tokens", F.size("token_ids"))
-    return decode_texts(encoded, model).select(
-        "doc_id", "n_tokens", "token_ids", F.sha2("text", 256).alias("decoded_sha256"))
+    return encode_texts(_documents(spark, root), tokenizer_file("piece_bpe_32k.model"), proof=True).select(
+        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded_sha256")
 
 
 def token_store(spark: SparkSession, root: str) -> DataFrame:

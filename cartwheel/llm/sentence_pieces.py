@@ -9,6 +9,7 @@ text exactly.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from itertools import chain
@@ -155,25 +156,37 @@ def _codec(vocabulary: Vocabulary) -> PieceCodec:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", proof: bool = False
 ) -> DataFrame:
     """Piece ids of every row of ``docs`` under the SentencePiece model file ``vocabulary``.
 
     Returns ``doc_id, token_ids``. Null and empty texts have no ids. Rows are
-    independent, so repeated rows and null ids come out as they went in.
+    independent, so repeated rows and null ids come out as they went in. With
+    ``proof``, each text's ids are also decoded where they are made, and
+    ``decoded_sha256`` is the digest of what comes out. An empty table gives an
+    empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def encode(texts: pa.Array) -> pa.Array:
-        codec, found = _codec(shared.value), []
+        codec, found, digests = _codec(shared.value), [], []
         for i in range(0, len(texts), GROUP):
-            found += codec.encode([t or "" for t in texts.slice(i, GROUP).to_pylist()])
+            ids = codec.encode([t or "" for t in texts.slice(i, GROUP).to_pylist()])
+            if proof:
+                digests += [hashlib.sha256(codec.decode(x).encode()).hexdigest() for x in ids]
+            found += ids
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         ids = np.concatenate([np.zeros(0, np.uint32), *found]).view(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
-
-    encode = F.arrow_udf(encode, "array<int>")
-    return docs.select(F.col(doc_id).alias("doc_id"), encode(F.col(text)).alias("token_ids"))
+        columns = {"token_ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))}
+        if proof:
+            columns["decoded_sha256"] = pa.array(digests, pa.string())
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    # Spark may repeat a deterministic function where its result is used more than once.
+    returns = "token_ids:array<int>" + (",decoded_sha256:string" if proof else "")
+    encode = F.arrow_udf(encode, f"struct<{returns}>").asNondeterministic()
+    return docs.select(F.col(doc_id).alias("doc_id"), encode(F.col(text)).alias("found")).select(
+        "doc_id", "found.*")
 
 
 def decode_texts(encoded: DataFrame, vocabulary: str, token_ids: str = "token_ids") -> DataFrame:
