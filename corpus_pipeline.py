@@ -40,7 +40,8 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     keyed = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
     passes = stored(mix_sources(keyed, keep=("__row",)).where("passes > 0").select(
         "__row", F.sequence(F.lit(1), F.col("passes")).alias("__passes")))
-    return keyed.join(passes, "__row").withColumn(
+    # The plan is the same at every size: rows are dealt by key, not the passes sent to all.
+    return keyed.join(passes.hint("merge"), "__row").withColumn(
         "__pass", F.explode("__passes")).select(docs.columns)
 
 
