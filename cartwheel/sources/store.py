@@ -62,17 +62,29 @@ def from_source(
 
     ``columns`` gives the source's name for each declared column that is called
     something else there. A source of order lines without line numbers needs
-    ``line_key``, the column in whose order the lines of an order were added.
+    ``line_key``, the column in whose order the lines of an order were added;
+    lines are numbered from 0.
     """
     columns = columns or {}
     if line_key is not None:
         order = F.col(columns.get("order_id", "order_id"))
         lines = Window.partitionBy(order).orderBy(line_key)
-        df = df.withColumn("line_no", F.row_number().over(lines))
+        df = df.withColumn("line_no", F.row_number().over(lines) - 1)
     fields = [f.name for f in SCHEMAS[name].fields]
     return conform(df.select(*[F.col(columns.get(f, f)).alias(f) for f in fields]), name)
 
 
+def to_source(df: DataFrame, name: str, columns: dict[str, str] | None = None) -> DataFrame:
+    """Rows of store table ``name`` under the source's column names, to be appended there.
+
+    ``columns`` is that of ``from_source``. A column it maps to '' has no
+    counterpart and is left out.
+    """
+    columns = columns or {}
+    names = {f.name: columns.get(f.name, f.name) for f in SCHEMAS[name].fields}
+    return conform(df, name).select(*[F.col(own).alias(theirs) for own, theirs in names.items() if theirs])
+
+
 def jdbc_scan(
     spark: SparkSession,
     url: str,
@@ -117,15 +129,16 @@ def jdbc_append(
     name: str,
     properties: dict[str, str] | None = None,
     num_partitions: int | None = None,
+    columns: dict[str, str] | None = None,
 ) -> None:
     """Append rows of store table ``name`` to a table of the shop's SQL database.
 
     Each task inserts its partition in batches within its own transaction,
     so a retried task can insert its rows again: write to a staging table
     and move the rows in one statement where that matters. ``num_partitions``
-    caps the number of concurrent connections.
+    caps the number of concurrent connections. ``columns`` is that of ``to_source``.
     """
-    rows = conform(df, name)
+    rows = to_source(df, name, columns)
     if num_partitions is not None:
         rows = rows.coalesce(num_partitions)
     rows.write.mode("append").jdbc(url, table, properties=dict(properties or {}))

@@ -59,7 +59,7 @@ def test_source_columns_take_the_declared_names(spark):
         [(9, 1, 5, 2), (4, 1, 6, 1), (7, 2, 5, 3)], "key int, orderKey int, item int, quantity int")
     found = from_source(
         lines, "order_lines", {"order_id": "orderKey", "product_id": "item"}, line_key="key")
-    assert rows(found) == [(1, 1, 6, 1), (1, 2, 5, 2), (2, 1, 5, 3)]
+    assert rows(found) == [(1, 0, 6, 1), (1, 1, 5, 2), (2, 0, 5, 3)]
     products = spark.createDataFrame([(1, "Tea", 2.5)], "ID int, NAME string, Price double")
     found = from_source(products, "products", {"product_id": "id"})
     assert found.columns == ["product_id", "name", "price"] and found.count() == 1
