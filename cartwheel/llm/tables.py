@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.session import run_dir
@@ -28,6 +28,33 @@ def batched(returns: str) -> Callable[[Callable], Callable[..., Column]]:
     return of_columns
 
 
+class Scratch:
+    """Intermediate tables that ``stored`` writes inside a ``with`` block, to be deleted once unused.
+
+    A result is often read from such tables when it is written itself, so only
+    the caller knows when they have served: it then calls ``delete``.
+    """
+
+    _open: list[Scratch] = []
+
+    def __init__(self) -> None:
+        self.paths: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        self._open.append(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._open.pop()
+
+    def delete(self, spark: SparkSession) -> None:
+        """Delete the tables collected so far."""
+        for path in self.paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self.paths.clear()
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet in the cluster's shared folder and read it back.
 
@@ -36,6 +63,8 @@ def stored(df: DataFrame) -> DataFrame:
     under ``spark.sql.autoBroadcastJoinThreshold``.
     """
     path = f"{run_dir(df.sparkSession, 'corpus')}/{uuid.uuid4().hex}"
+    if Scratch._open:
+        Scratch._open[-1].paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
