@@ -4,7 +4,8 @@ Unit vectors are rotated and cut into ``BLOCKS`` blocks of coordinates. If two
 vectors are within a squared distance of each other, then in at least one block
 they are within that block's proportional part of it. Each block is joined on
 the range of its first coordinate, and pairs that meet a block's part are
-compared exactly on all coordinates.
+compared exactly on all coordinates. Equal vectors are compared as one, with
+their number.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ MIN_COSINE = 0.95
 BLOCKS = 4
 #: Vectors on one side of a tile, the unit of work in a range; larger ranges are cut into several tiles.
 TILE = 8192
+#: Vectors of a tile that are compared with the others at a time, which bounds a task's memory.
+STRIP = 256
 #: Above the rounding errors of single precision.
 _SLACK = 1e-5
 
@@ -101,14 +104,27 @@ def _tile_finder(pieces: dict[tuple[int, int, int], int]):
     return tiles
 
 
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` (the least position in each one's group) once the groups of ``a`` and ``b`` are joined."""
+    while True:
+        low, high = np.sort([root[a], root[b]], axis=0)
+        apart = low < high
+        if not apart.any():
+            return root
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def _tile_joiner(min_cosine: float):
     def join(tile: pd.DataFrame) -> pd.DataFrame:
         """Links of one tile that belong to its block: per vector their number and a smallest id."""
+        tile = tile.sort_values("vec_id", ignore_index=True)
         size, block, _, kind, i, j = tile["tile"].iloc[0].split(" ")
         size, block = int(size), int(block)
         budget = _part(size, min_cosine) + _SLACK
         left = (tile["side"] == "L").to_numpy()
-        ids = tile["vec_id"].to_numpy()
+        ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
         rows = _unit(np.frombuffer(b"".join(tile["vector"]), np.float64).reshape(len(tile), -1))
         turned = rows @ _rotation(size)
         starts = _starts(size)
@@ -117,10 +133,9 @@ def _tile_joiner(min_cosine: float):
         own = np.flatnonzero(left)
         alone = kind == "=" and i == j
         other = own if alone else np.flatnonzero(~left)
-        count = np.zeros(len(tile), np.int64)
-        links = []
-        for at in range(0, len(own), 1024):
-            some = own[at: at + 1024]
+        count, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for at in range(0, len(own), STRIP):
+            some = own[at: at + STRIP]
             apart = norm[some, None] + norm[other] - 2 * (part[some] @ part[other].T)
             a, b = np.nonzero(apart <= budget)
             a, b = some[a], other[b]
@@ -135,19 +150,12 @@ def _tile_joiner(min_cosine: float):
                 closest = np.argmin(
                     [gaps[:, s:e].sum(axis=1) if e > s else np.full(len(x), np.inf)
                      for s, e in zip(starts, starts[1:])], axis=0)
-                links.append(np.stack([x, y])[:, closest == block])
-        a, b = np.concatenate(links, axis=1) if links else np.zeros((2, 0), np.int64)
-        np.add.at(count, a, 1)
-        np.add.at(count, b, 1)
-        root = ids.copy()
-        while True:
-            least = np.minimum(root[a], root[b])
-            if (root[a] == least).all() and (root[b] == least).all():
-                break
-            np.minimum.at(root, a, least)
-            np.minimum.at(root, b, least)
+                x, y = x[closest == block], y[closest == block]
+                np.add.at(count, x, copies[y])
+                np.add.at(count, y, copies[x])
+                root = _joined(root, x, y)
         some = count > 0
-        return pd.DataFrame({"vec_id": ids[some], "n_links": count[some], "root": root[some]})
+        return pd.DataFrame({"vec_id": ids[some], "n_links": count[some], "root": ids[root[some]]})
 
     return join
 
@@ -172,9 +180,15 @@ def link_vectors(
         F.col(vec_id).cast("long").alias("vec_id"),
         _packed(F.transform(F.col(embedding), lambda x: x.cast("double"))).alias("vector"),
     )
-    placed = stored(
+    single = stored(
         rows.where("vec_id IS NOT NULL AND vector IS NOT NULL")
         .groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        .withColumn("digest", F.unhex(F.sha2("vector", 256)))
+    )
+    # One row per different vector, under the least id that has it.
+    placed = stored(
+        single.groupBy("vector", "digest").agg(
+            F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
         .withColumn("size", (F.octet_length("vector") / 8).cast("int"))
         .withColumn("slabs", _slab_finder(min_cosine)("vector"))
     )
@@ -184,8 +198,8 @@ def link_vectors(
     pieces = {(r["size"], r["block"], r["slab"]): math.ceil(r["count"] / TILE) for r in counts}
     piece = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20))
     tiles = placed.select(
-        "vec_id", "vector", F.explode(_tile_finder(pieces)(piece, "size", "slabs")).alias("name")
-    ).select("vec_id", "vector", F.substring("name", 1, 1).alias("side"),
+        "vec_id", "vector", "copies", F.explode(_tile_finder(pieces)(piece, "size", "slabs")).alias("name")
+    ).select("vec_id", "vector", "copies", F.substring("name", 1, 1).alias("side"),
              F.expr("substring(name, 2)").alias("tile"))
     found = stored(
         tiles.groupBy("tile")
@@ -195,9 +209,15 @@ def link_vectors(
     groups = connected_components(
         found.where("vec_id <> root").select(F.col("vec_id").alias("a"), F.col("root").alias("b"))
     )
+    linked = (
+        placed.select("vec_id", "digest", "copies").join(links, "vec_id", "left")
+        .join(groups, F.col("vec_id") == F.col("node"), "left")
+        .select("digest", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                F.coalesce("component", "vec_id").alias("component"))
+    )
     return (
         vectors.select(F.col(vec_id).cast("long").alias("vec_id"))
-        .join(links, "vec_id", "left").join(groups, F.col("vec_id") == F.col("node"), "left")
+        .join(single.select("vec_id", "digest").join(linked, "digest"), "vec_id", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component_id"),
                 (F.coalesce("component", "vec_id").eqNullSafe(F.col("vec_id"))).alias("kept"))
