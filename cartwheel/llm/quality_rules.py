@@ -1,10 +1,11 @@
 """Quality rules on documents and on the hosts they come from.
 
 Every text is measured once. A document fails by itself when it is too short
-or repeats itself too much. The failures are then added up by host, each
-host's failure rate is drawn towards the rate usual among all hosts by a beta
-prior fitted to them, and documents of a host that still fails too often are
-dropped with it.
+or repeats too many of its words. Many symbols or repeated lines do not condemn
+a single document, but they count against its host: documents that break any
+of the rules are added up by host, each host's rate is drawn towards the usual
+one by a beta prior fitted to all hosts, and a host whose rate stays far above
+the usual one is dropped with all its documents.
 """
 
 from __future__ import annotations
@@ -20,10 +21,14 @@ from cartwheel.llm.words import Words, chunks, mix
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-#: A host is dropped when over this share of its documents is expected to fail.
-MAX_HOST_FAILURE = 0.75
+#: More symbols than this per hundred words count against a host.
+MAX_SYMBOL_PERCENT = 10
+#: More repeated lines than this per hundred words count against a host.
+MAX_REPEATED_LINE_PERCENT = 5
+#: A host is dropped when its rate lies over this part of the way from the usual rate to 1.
+MAX_HOST_EXCESS = 0.5
 #: The prior weighs at least and at most so many documents.
-PRIOR_DOCUMENTS = (2.0, 1000.0)
+PRIOR_DOCUMENTS = (5.0, 50.0)
 _SYMBOLS = b"#*$%&|<>"
 _SPACE = b" \t\n\r\x0b\f"
 
@@ -83,13 +88,37 @@ def base_failed(m: Column) -> Column:
     )
 
 
+def breaks_rule(m: Column) -> Column:
+    """Whether a text with measures ``m`` breaks any rule that counts against its host."""
+    return (
+        base_failed(m)
+        | (100 * m["n_symbols"] > MAX_SYMBOL_PERCENT * m["n_words"])
+        | (100 * m["n_dup_lines"] > MAX_REPEATED_LINE_PERCENT * m["n_words"])
+    )
+
+
+def _prior_documents(mean: float, spread: float, noise: float) -> float:
+    """How many documents the prior weighs, given the variance of the hosts' rates.
+
+    Rates of hosts that fail alike still differ by chance, the more the fewer
+    documents they have; ``noise`` is the mean of one over a host's documents.
+    What differs beyond that is the correlation within hosts.
+    """
+    least, most = PRIOR_DOCUMENTS
+    chance = mean * (1 - mean)
+    if not chance or noise >= 1:
+        return most
+    within = (spread / chance - noise) / (1 - noise)
+    return min(most, max(least, 1 / within - 1)) if within > 0 else most
+
+
 def host_verdicts(judged: DataFrame, host: str, failed: str) -> DataFrame:
     """Failure rate and verdict of every host in ``judged``.
 
     Returns ``host, n_documents, n_failed, failure_rate, host_kept``. The
     rate is the mean of the beta distribution that follows from the host's
-    own counts and a prior with the mean and variance of all hosts' rates.
-    A null host is a host of its own.
+    own counts and a prior fitted to all hosts, so a few failures do not
+    condemn a small host. A null host is a host of its own.
     """
     hosts = stored(
         judged.groupBy(F.col(host).alias("host")).agg(
@@ -97,17 +126,17 @@ def host_verdicts(judged: DataFrame, host: str, failed: str) -> DataFrame:
             F.sum(F.col(failed).cast("long")).alias("n_failed"),
         )
     )
-    rate = F.col("n_failed") / F.col("n_documents")
     seen = hosts.agg(
-        (F.sum("n_failed") / F.sum("n_documents")).alias("mean"), F.var_pop(rate).alias("spread")
+        (F.sum("n_failed") / F.sum("n_documents")).alias("mean"),
+        F.var_pop(F.col("n_failed") / F.col("n_documents")).alias("spread"),
+        F.avg(1 / F.col("n_documents")).alias("noise"),
     ).first()
-    mean, spread = seen["mean"] or 0.0, seen["spread"] or 0.0
-    least, most = PRIOR_DOCUMENTS
-    weight = min(most, max(least, mean * (1 - mean) / spread - 1)) if spread else most
+    mean = seen["mean"] or 0.0
+    weight = _prior_documents(mean, seen["spread"] or 0.0, seen["noise"] or 0.0)
     return hosts.withColumn(
         "failure_rate",
         (F.col("n_failed") + F.lit(mean * weight)) / (F.col("n_documents") + F.lit(weight)),
-    ).withColumn("host_kept", F.col("failure_rate") <= MAX_HOST_FAILURE)
+    ).withColumn("host_kept", F.col("failure_rate") <= mean + MAX_HOST_EXCESS * (1 - mean))
 
 
 def judge_documents(
@@ -123,9 +152,10 @@ def judge_documents(
     found = stored(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("from_host"),
                     measures(F.col(text)).alias("m"))
-        .select("doc_id", "from_host", "m.*", base_failed(F.col("m")).alias("base_failed"))
+        .select("doc_id", "from_host", "m.*", base_failed(F.col("m")).alias("base_failed"),
+                breaks_rule(F.col("m")).alias("breaks_rule"))
     )
-    verdicts = stored(host_verdicts(found, "from_host", "base_failed"))
+    verdicts = stored(host_verdicts(found, "from_host", "breaks_rule"))
     return (
         found.join(verdicts, F.col("from_host").eqNullSafe(F.col("host")), "left")
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -141,10 +171,10 @@ def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> Data
     filter, which costs less than moving them to a table of verdicts.
     """
     judged = docs.select(
-        F.col(host).alias("from_host"), base_failed(measures(F.col(text))).alias("base_failed")
-    )
+        F.col(host).alias("from_host"), measures(F.col(text)).alias("m")
+    ).select("from_host", breaks_rule(F.col("m")).alias("breaks_rule"))
     dropped = stored(
-        host_verdicts(judged, "from_host", "base_failed").where(~F.col("host_kept"))
+        host_verdicts(judged, "from_host", "breaks_rule").where(~F.col("host_kept"))
         .select(F.col("host").alias("__dropped_host"))
     )
     good = docs.where(~base_failed(measures(F.col(text))))
