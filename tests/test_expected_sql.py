@@ -98,6 +98,7 @@ JOB_CASES = {
     "user_signup": (accounts.user_signup, users.USER_SIGNUP_SQL),
     "user_delete": (accounts.user_delete, users.USER_DELETE_SQL),
     "user_deletion": (accounts.user_deletion, users.USER_DELETION_SQL),
+    "personal_data_erasure": (accounts.personal_data_erasure, users.PERSONAL_DATA_ERASURE_SQL),
     "order_intake": (order_jobs.order_intake, intake.ORDER_INTAKE_SQL),
     "orders_after_replay": (order_jobs.orders_after_replay, replay_sql.ORDERS_AFTER_REPLAY_SQL),
     "statistics_after_replay": (

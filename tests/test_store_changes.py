@@ -20,6 +20,7 @@ REPEATABLE = [
     (accounts.user_signup, ("shop_users",)),
     (accounts.user_deletion, ("shop_users",)),
     (accounts.user_accounts_update, ("shop_users",)),
+    (accounts.personal_data_erasure, ("shop_users", "shop_orders")),
 ]
 
 
@@ -183,3 +184,49 @@ def test_email_with_line_break_is_rejected(spark, shop):
     ])
     got = {r["seq"]: r["error"] for r in users.user_validate(signups, shop.users).collect()}
     assert got[1] is None and got[2] is not None
+
+
+def test_erasure_reaches_every_version(spark, tmp_path, monkeypatch):
+    """Signups, then orders, then two erasures; the second is stopped at every write first."""
+    root, folder = data_dir("sf0.001"), str(tmp_path)
+    accounts.user_signup(spark, root, out_dir=folder)
+    orders.order_intake(spark, root, out_dir=folder)
+    held = TableStore(spark, folder, initial=root)
+    tables = ("shop_users", "shop_orders")
+    before = {v: {t: held.read(t, upto=v).collect() for t in tables} for v in (1, 2, 3)}
+
+    def check():
+        users = {r["user_id"] for r in held.read("shop_users").collect()}
+        present = held.read("shop_orders").collect()
+        gone = {r["order_id"] for r in present if r["status"] == "COMPLETE" and r["user_id"] not in users}
+        assert gone and len(users) < len(before[3]["shop_users"])
+        for version, was in before.items():
+            assert sorted(held.read("shop_users", upto=version).collect()) == sorted(
+                r for r in was["shop_users"] if r["user_id"] in users)
+            emails = {r["order_id"]: r["user_email"] for r in held.read("shop_orders", upto=version).collect()}
+            assert emails == {r["order_id"]: "" if r["order_id"] in gone else r["user_email"]
+                              for r in was["shop_orders"]}
+        assert {r["order_id"]: r["user_email"] for r in present} == emails
+        return contents(spark, folder, root, tables)
+
+    accounts.personal_data_erasure(spark, root, out_dir=folder)
+    first = check()
+    assert len(held.superseded("shop_users")) == 1 and len(held.superseded("shop_orders")) == 1
+    write, left, stops = TableStore._write, [0], 0
+
+    def failing(self, *args):
+        if not left[0]:
+            raise OSError("stopped")
+        left[0] -= 1
+        return write(self, *args)
+
+    while held.next_version() == 4:
+        left[0] = stops
+        with monkeypatch.context() as patch:
+            patch.setattr(TableStore, "_write", failing)
+            try:
+                accounts.personal_data_erasure(spark, root, out_dir=folder)
+            except OSError:
+                stops += 1
+        assert check() == first
+    assert stops == 9 and len(held.superseded("shop_users")) == 4
