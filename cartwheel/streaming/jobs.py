@@ -8,6 +8,7 @@ columns; by default the input table under ``root`` is watched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,17 @@ def _setup(spark: SparkSession, root: str, job: str, out_dir: str | None):
     return out_dir, TableStore(spark, f"{out_dir}/store", initial=root)
 
 
+def _appending(store: TableStore, work: Callable[[Change, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Handler that does ``work`` on each batch, adds its outcomes and keeps the number of folders small."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with store.change(batch_id + 1) as change:
+            change.append("outcomes", work(change, batch))
+        store.merge_appends()
+
+    return handle
+
+
 def _command_stream(spark, root, out_dir, source, job, on_applied=None) -> TableStore:
     """Apply the status command stream to the orders; returns the store."""
     out_dir, store = _setup(spark, root, job, out_dir)
@@ -43,6 +55,7 @@ def _command_stream(spark, root, out_dir, source, job, on_applied=None) -> Table
             if on_applied is not None:
                 on_applied(change, outcomes, batch)
             change.append("outcomes", outcomes)
+        store.merge_appends()
 
     run_to_end(source, handle, f"{out_dir}/checkpoint", "seq")
     return store
@@ -131,11 +144,7 @@ def order_intake_stream(
     out_dir, store = _setup(spark, root, "order_intake_stream", out_dir)
     source = source if source is not None else input_stream(spark, root, "order_requests")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with store.change(batch_id + 1) as change:
-            change.append("outcomes", take_orders(change, batch))
-
-    run_to_end(source, handle, f"{out_dir}/checkpoint", "seq")
+    run_to_end(source, _appending(store, take_orders), f"{out_dir}/checkpoint", "seq")
     return _outcomes(store, "seq BIGINT, order_id BIGINT, error STRING")
 
 
@@ -146,11 +155,7 @@ def signup_stream(
     out_dir, store = _setup(spark, root, "signup_stream", out_dir)
     source = source if source is not None else input_stream(spark, root, "signups")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with store.change(batch_id + 1) as change:
-            change.append("outcomes", register_users(change, batch))
-
-    run_to_end(source, handle, f"{out_dir}/checkpoint", "seq")
+    run_to_end(source, _appending(store, register_users), f"{out_dir}/checkpoint", "seq")
     return _outcomes(store, "seq BIGINT, user_id BIGINT, error STRING")
 
 
@@ -161,11 +166,7 @@ def catalog_import_stream(
     out_dir, store = _setup(spark, root, "catalog_import_stream", out_dir)
     source = source if source is not None else input_stream(spark, root, "catalog_uploads")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with store.change(batch_id + 1) as change:
-            change.append("outcomes", import_in_order(change, batch))
-
-    run_to_end(source, handle, f"{out_dir}/checkpoint", "upload_id")
+    run_to_end(source, _appending(store, import_in_order), f"{out_dir}/checkpoint", "upload_id")
     return _outcomes(
         store, "upload_id BIGINT, accepted BOOLEAN, error STRING, new_products BIGINT"
     )

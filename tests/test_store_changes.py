@@ -230,3 +230,36 @@ def test_erasure_reaches_every_version(spark, tmp_path, monkeypatch):
                 stops += 1
         assert check() == first
     assert stops == 9 and len(held.superseded("shop_users")) == 4
+
+
+def test_merged_appends_read_alike(spark, tmp_path):
+    """Appends of made-up users, merged before and after a rewrite of the history and a snapshot."""
+    def user(i):
+        return (i, "Ann", f"Nr{i}", f"ann{i}@example.com", 1)
+
+    def add(ids):
+        for i in ids:
+            held.append("shop_users", frame(spark, "shop_users", [user(i)]), i)
+
+    def ids(upto=None):
+        return sorted(r["user_id"] for r in held.read("shop_users", upto).collect())
+
+    held = TableStore(spark, str(tmp_path))
+    add(range(1, 6))
+    held.merge_appends(most=5)
+    assert len(held._live_paths("shop_users", None)[1]) == 5
+    held.merge_appends(most=3)
+    assert len(held._live_paths("shop_users", None)[1]) == 2
+    assert [ids(upto) for upto in (None, 3, 5, 6)] == [[1, 2, 3, 4, 5], [1, 2], [1, 2, 3, 4], [1, 2, 3, 4, 5]]
+    add([5, 6, 7, 8])  # the last append is written again, as by a stream that was stopped
+    with held.change() as change:
+        change.rewrite_history("shop_users", lambda users: users.where("user_id <> 2"))
+    held.merge_appends(most=3)
+    assert len(held._live_paths("shop_users", None)[1]) == 3
+    assert [ids(upto) for upto in (None, 3, 7)] == [[1, 3, 4, 5, 6, 7, 8], [1], [1, 3, 4, 5, 6]]
+    assert len(held.superseded("shop_users")) == 9
+    held.replace("shop_users", frame(spark, "shop_users", [user(20)]), 10)
+    add([11, 12, 13])
+    held.merge_appends(most=2)
+    assert ids() == [11, 12, 13, 20] and ids(10) == [1, 3, 4, 5, 6, 7, 8]
+    assert len(held._live_paths("shop_users", None)[1]) == 3
