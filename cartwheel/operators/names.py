@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.session import materialize
+
 
 def known_names(products: DataFrame, records: DataFrame) -> DataFrame:
     """(name, stored): each lower-cased name of products and catalog records once."""
@@ -27,29 +29,32 @@ def similar_names(names: DataFrame) -> DataFrame:
     ``names`` has one row (name, stored) per name. Characters are code points;
     ``name`` is the lesser of the two in binary order.
     """
+    # A name stands for itself by a number: with a text per left-out character, rows would grow
+    # with the square of a name's length.
+    names = materialize(names.withColumn("id", F.monotonically_increasing_id()))
     at = F.col("at")
     head, tail = F.col("name").substr(F.lit(1), at - 1), F.col("name").substr(at + 1, F.length("name"))
     shorter = (
         names.where(F.length("name") > 0)
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("name"))))
-        .select("name", "stored", "at", F.xxhash64(F.concat(head, tail)).alias("rest"),
+        .select("id", "at", F.xxhash64(F.concat(head, tail)).alias("rest"),
                 # In a run of equal characters, leaving out any of them gives the same text.
                 (F.col("name").substr(at, F.lit(1)) != F.col("name").substr(at - 1, F.lit(1))).alias("new"))
         .withColumn("new", F.col("new") | (at == 1))
     )
-
-    def other(df: DataFrame) -> DataFrame:
-        return df.withColumnsRenamed({"name": "other", "stored": "other_stored"})
-
-    replaced = shorter.drop("new").join(other(shorter.drop("new")), ["rest", "at"]).where("name < other")
-    whole = names.select("name", "stored", F.xxhash64("name").alias("rest"))
-    inserted = whole.join(other(shorter.where("new").drop("new", "at")), "rest")
-    pairs = replaced.drop("rest", "at").unionByName(inserted.drop("rest"))
-    first = F.col("name") < F.col("other")
+    # Spark estimates these rows by the names they come from and would broadcast them; merge joins never do.
+    other = shorter.withColumnRenamed("id", "other").hint("merge")
+    replaced = shorter.drop("new").join(other.drop("new"), ["rest", "at"]).where("id < other")
+    whole = names.select("id", F.xxhash64("name").alias("rest"))
+    inserted = whole.join(other.where("new").drop("new", "at"), "rest")
+    pairs = replaced.select("id", "other").unionByName(inserted.select("id", "other"))
+    others = names.select(F.col("name").alias("other_name"), F.col("stored").alias("other_stored"), F.col("id").alias("other"))
+    met = pairs.join(names.hint("merge"), "id").join(others.hint("merge"), "other")
+    first = F.col("name") < F.col("other_name")
     # Texts were met by a hash of 64 bits; the distance itself decides.
-    return pairs.where(F.levenshtein("name", "other", 1) == 1).select(
-        F.least("name", "other").alias("name"),
-        F.greatest("name", "other").alias("similar_name"),
+    return met.where(F.levenshtein("name", "other_name", 1) == 1).select(
+        F.least("name", "other_name").alias("name"),
+        F.greatest("name", "other_name").alias("similar_name"),
         F.when(first, F.col("stored")).otherwise(F.col("other_stored")).alias("name_stored"),
         F.when(first, F.col("other_stored")).otherwise(F.col("stored")).alias("similar_name_stored"),
     )

@@ -40,3 +40,10 @@ def test_names_of_a_whole_store(spark):
     root = data_dir("sf0.001")
     held = known_names(read_table(spark, root, "products"), catalog_records(read_table(spark, root, "catalog_uploads")))
     assert rows(similar_product_names(spark, root)) == every_pair({r.name: r.stored for r in held.collect()})
+
+
+def test_left_out_characters_are_not_broadcast(spark):
+    names = spark.createDataFrame([("tea", True), ("teas", False)], "name string, stored boolean")
+    similar = similar_names(names)
+    assert rows(similar) == [("tea", "teas", True, False)]
+    assert "Broadcast" not in similar._jdf.queryExecution().executedPlan().toString()
