@@ -4,6 +4,7 @@ import pytest
 
 from cartwheel.operators import analytics, lifecycle, search, statistics
 from cartwheel.operators import orders as ords
+from cartwheel.operators.intake import order_validate
 from cartwheel.operators.store_checks import store_validate
 from cartwheel.sources.store import load_store, read_table
 from tests.conftest import data_dir
@@ -61,3 +62,10 @@ def test_commands_read_the_orders_twice_at_most(spark):
         load_store(spark, root).orders, read_table(spark, root, "status_commands"))
     scans = [plan_text(df).count("FileScan parquet [order_id") for df in (snapshot, outcomes)]
     assert scans == [1, 0]
+
+
+def test_order_requests_are_parsed_once(spark):
+    """The parsed items are kept, so looking up products and numbering orders do not parse them again."""
+    root = data_dir("sf0.001")
+    validated = order_validate(read_table(spark, root, "order_requests"), read_table(spark, root, "products"))
+    assert "from_json" not in plan_text(validated)
