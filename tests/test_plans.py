@@ -69,3 +69,9 @@ def test_order_requests_are_parsed_once(spark):
     root = data_dir("sf0.001")
     validated = order_validate(read_table(spark, root, "order_requests"), read_table(spark, root, "products"))
     assert "from_json" not in plan_text(validated)
+
+
+def test_status_commands_are_parsed_once(spark):
+    root = data_dir("sf0.001")
+    for df in lifecycle.apply_commands(load_store(spark, root).orders, read_table(spark, root, "status_commands")):
+        assert "json" not in plan_text(df)
