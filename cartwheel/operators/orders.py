@@ -59,9 +59,9 @@ def order_history(store: Store, user_id: int | None = None) -> DataFrame:
             F.col("price"),
             F.col("quantity"),
         ).alias("line"),
-        (F.col("price") * F.col("quantity")).alias("amount"),
     )
-    nested = detailed.groupBy("order_id").agg(
+    # Few lines of an order lie together before this shuffle, so lists begun there would only add to it.
+    nested = detailed.repartition("order_id").groupBy("order_id").agg(
         F.transform(
             F.array_sort(F.collect_list("line")),
             lambda e: F.struct(
@@ -71,7 +71,7 @@ def order_history(store: Store, user_id: int | None = None) -> DataFrame:
                 e["quantity"].alias("quantity"),
             ),
         ).alias("products"),
-        F.sum("amount").cast("decimal(38,4)").alias("price"),
+        F.sum(F.col("line.price") * F.col("line.quantity")).cast("decimal(38,4)").alias("price"),
     )
     empty = F.array().cast(
         "array<struct<categories:array<string>,name:string,price:decimal(18,4),quantity:int>>"

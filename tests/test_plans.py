@@ -2,12 +2,12 @@
 
 import pytest
 
-from cartwheel.operators import analytics, lifecycle, search, statistics
+from cartwheel.operators import analytics, lifecycle, recommend, search, statistics
 from cartwheel.operators import orders as ords
 from cartwheel.operators.intake import order_validate
 from cartwheel.operators.store_checks import store_validate
 from cartwheel.sources.store import load_store, read_table
-from tests.conftest import data_dir
+from tests.conftest import data_dir, frame, ts
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -64,14 +64,26 @@ def test_commands_read_the_orders_twice_at_most(spark):
     assert scans == [1, 0]
 
 
-def test_order_requests_are_parsed_once(spark):
+def test_order_requests_are_parsed_once(spark, shop):
     """The parsed items are kept, so looking up products and numbering orders do not parse them again."""
-    root = data_dir("sf0.001")
-    validated = order_validate(read_table(spark, root, "order_requests"), read_table(spark, root, "products"))
-    assert "from_json" not in plan_text(validated)
+    # A request made up for the test.
+    requests = frame(spark, "order_requests",
+                     [(1, 2, "ana@example.com", ts(6), '{"requests": [{"id": 1, "quantity": 2}]}')])
+    assert "from_json" not in plan_text(order_validate(requests, shop.products))
 
 
-def test_status_commands_are_parsed_once(spark):
-    root = data_dir("sf0.001")
-    for df in lifecycle.apply_commands(load_store(spark, root).orders, read_table(spark, root, "status_commands")):
+def test_status_commands_are_parsed_once(spark, shop):
+    # A command made up for the test.
+    commands = frame(spark, "status_commands", [(1, "pick_up", ts(6), '{"id": 3}')])
+    for df in lifecycle.apply_commands(shop.orders, commands):
         assert "json" not in plan_text(df)
+
+
+def test_order_lines_are_nested_after_their_shuffle(shop):
+    text = plan_text(ords.order_history(shop))
+    below = text[text.index("partial_collect_list"):]
+    assert 0 < below.index("Exchange") < below.index("Join")
+
+
+def test_candidates_for_suggestions_are_found_once(shop):
+    assert plan_text(recommend._scored(shop.orders, shop)).count("Generate explode") == 1
