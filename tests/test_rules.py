@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cartwheel.functions.jsonvalue import has_key, member_text, positive_integer
 from cartwheel.operators import catalog as cat
 from cartwheel.operators import intake, lifecycle, search, users
 from cartwheel.operators import orders as ords
@@ -128,6 +129,56 @@ def test_order_bodies(spark, shop):
     assert rows(intake.new_order_lines(created)) == [(6, 0, 1, 2)]
 
 
+def test_odd_bodies_get_no_short_cut(spark):
+    # Request bodies made up for the test, many of them deliberately broken.
+    item = '{"id": 1, "quantity": 2}'
+    bodies = [
+        '{"requests": [%s]}' % text for text in (
+            item, "", f"{item}, {item}", '{"quantity": "3", "id": "4"}', f"{item}, null", f"{item}, 5", f"[{item}]",
+            f"{item}, {{}}", '{"id": 1, "quantity": 2, "id": 3}', '{"id": 1, "quantity": 2, "\\u0069d": 3}',
+            '{"id": 1, "quantity": 2, "note": "id"}', '{"id": 1, "quantity": 2, "note": "}{"}',
+            '{"id": 1, "quantity": 2, "note": NaN}', "{'id': 1, 'quantity': 2}", '{"id": 1.0, "quantity": 1e2}',
+            '{"id": 01, "quantity": 2}', '{"id": 1, "quantity": 3000000000}', '{"id": "1 ", "quantity": true}',
+            '{"id": {"id": 1}, "quantity": 2}', '{"quantity": 2}, {"id": 1, "id": 2, "quantity": 2}')
+    ] + [
+        '{"requests": [%s]}%s' % (item, rest) for rest in (" ", "\n", " x", "}", "]", ', "a": 1', ', {"a": 1}')
+    ] + [f'{{"requests": {item}}}', f'[{{"requests": [{item}]}}]', f"{{'requests': [{item}]}}", "{}", "", "x", None]
+    made = spark.createDataFrame(list(enumerate(bodies)), "seq long, body string")
+    checked = F.col("checked")
+    careful = made.withColumn("checked", intake._checked_items(F.col("body"))).select(
+        "seq",
+        F.transform(checked, lambda x: F.struct(x["product_id"], x["quantity"])).cast(intake.ITEM_TYPE).alias("items"),
+        F.get(F.filter(checked, lambda x: x["error"].isNotNull()), 0)["error"].alias("error"))
+    quick = intake._with_items(made).select(
+        "seq", F.col("__items").alias("items"), F.col("__bad.error").alias("error"))
+    for was, now in zip(careful.orderBy("seq").collect(), quick.orderBy("seq").collect(), strict=True):
+        assert tuple(was) == tuple(now), bodies[was["seq"]]
+
+
+def test_odd_command_bodies_get_no_short_cut(spark):
+    # Command bodies made up for the test, many of them deliberately broken.
+    bodies = [
+        '{"id": 5}', '{"id": "5"}', ' {"id": 5} ', '{"id": 5}\n', '{"id": 5} x', '{"id": 5}}', '{"id": 5}, {"id": 6}',
+        '{"id": 5}, "id": 6', '{"id": 5, "id": 6}', '{"id": 5, "\\u0069d": 6}', "{'id': 5}", '{"id": null}',
+        '{"id": {"id": 1}}', '{"id": [5]}', '{"id": 5.0}', '{"id": 5, "note": "}"}', '[{"id": 5}]', '{"ID": 5}',
+        '{"id": 99999999999999999999}', "{}", "5", "", None]
+    commands = frame(spark, "status_commands", [(i, "deliver", ts(7), b) for i, b in enumerate(bodies)])
+    body = F.col("body")
+    careful = commands.select(
+        "seq", F.when(has_key(body, "id"), positive_integer(member_text(body, "id"), "bigint")).alias("order_id"),
+        (~has_key(body, "id")).alias("missing"))
+    quick = lifecycle.parse_commands(commands).select("seq", "order_id", "missing")
+    for was, now in zip(careful.orderBy("seq").collect(), quick.orderBy("seq").collect(), strict=True):
+        assert tuple(was) == tuple(now), bodies[was["seq"]]
+
+
+def test_emails_are_hashed_to_be_compared(spark, shop):
+    # A sort by a collated key works both keys out again for each comparison.
+    signups = frame(spark, "signups", [(1, "Di", "New", "di@example.com", "made-up-secret", 2)])
+    plan = users.user_validate(signups, shop.users)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_status_log(spark, shop):
     # A command log made up for the test, with out-of-order and bad commands.
     log = [(1, "deliver", '{"id": 3}'), (2, "pick_up", '{"id": 3}'), (3, "pick_up", '{"id": 3}'),
